@@ -111,9 +111,19 @@ class Width:
             return (F.date_add(start.cast("date"), 7)).cast("timestamp_ntz")
         return F.add_months(start.cast("date"), self._months()).cast("timestamp_ntz")
 
+    def plus(self, t: Column) -> Column:
+        """``t`` moved forward by one width (``t`` need not be aligned)."""
+        if self.seconds is not None:
+            return t + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(self.seconds))
+        if self.unit == "day":
+            return t + F.expr("INTERVAL 1 DAY")
+        if self.unit == "week":
+            return t + F.expr("INTERVAL 7 DAYS")
+        return t + F.make_ym_interval(F.lit(0), F.lit(self._months()))
+
     def shorter(self, p_start: Column, p_end: Column) -> Column:
         """True when the range [p_start, p_end) is shorter than this width."""
-        return p_end < self.end(p_start)
+        return p_end < self.plus(p_start)
 
     def _months(self) -> int:
         if self.unit == "year":

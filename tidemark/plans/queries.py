@@ -452,3 +452,99 @@ def hourly_cycle(spark, folder):
     jobs.maintenance_pass(table, zones(spark, folder), as_of)
     return table.read()
 
+
+
+# -- streaming ----------------------------------------------------------------------------
+
+
+def _drained_ingest(spark, folder):
+    """Stream the feed into a copy of the table until the feed is drained."""
+    from tidemark.streaming.ingest import StreamIngest, read_feed_stream, run_to_end
+
+    table = work_table(spark, store(spark, folder), "stream")
+    job = StreamIngest(table, f"{table.root}_stream")
+    run_to_end(job.start(read_feed_stream(spark, f"{folder}/feed_reports.parquet")))
+    return job
+
+
+def stream_ingest(spark, folder):
+    """Rows the streaming insert job added to the table."""
+    from tidemark.schema import TABLE_COLUMNS
+
+    return _drained_ingest(spark, folder).accepted().select(*TABLE_COLUMNS)
+
+
+def stream_rejects(spark, folder):
+    return _drained_ingest(spark, folder).rejects()
+
+
+def _drain_complete(spark, job, view, label):
+    from tidemark.streaming.ingest import run_to_end, start_complete
+
+    out = f"{job.root}/{label}"
+    run_to_end(start_complete(view, out, f"{job.root}/checkpoint_{label}"))
+    return spark.read.parquet(out)
+
+
+def stream_partition_counts(spark, folder):
+    from tidemark.streaming import ingest as ST
+
+    job = _drained_ingest(spark, folder)
+    reports = _drain_complete(spark, job, ST.hourly_reports(job.accepted_stream()), "hourly_reports")
+    vessels = _drain_complete(spark, job, ST.hourly_vessels(job.accepted_stream()), "hourly_vessels")
+    return reports.join(vessels, "p_start").select(
+        "p_start", (F.col("p_start") + F.expr("INTERVAL 1 HOUR")).alias("p_end"), "reports", "vessels"
+    )
+
+
+def stream_latest_per_vessel(spark, folder):
+    from tidemark.streaming import ingest as ST
+
+    job = _drained_ingest(spark, folder)
+    return _drain_complete(spark, job, ST.latest_per_vessel(job.accepted_stream()), "latest")
+
+
+def _drain_append(spark, job, view, label):
+    from tidemark.streaming.ingest import run_to_end, start_append
+
+    out = f"{job.root}/{label}"
+    run_to_end(start_append(view, out, f"{job.root}/checkpoint_{label}"))
+    return spark.read.schema(view.schema).parquet(out)
+
+
+def stream_zone_filter(spark, folder, zone_id: int = DEFAULT_CLEAN_ZONE):
+    from tidemark.sources.zones import zone_polygon
+    from tidemark.streaming import ingest as ST
+
+    job = _drained_ingest(spark, folder)
+    zone = zone_polygon(zones(spark, folder), zone_id)
+    view = job.accepted_stream()
+    view = ST.zone_filter(view, zone) if zone else view.where(F.lit(False)).select("mmsi", "datetime", "longitude", "latitude")
+    return _drain_append(spark, job, view, "zone_filter")
+
+
+def stream_zone_tagging(spark, folder):
+    from tidemark.streaming import ingest as ST
+
+    job = _drained_ingest(spark, folder)
+    return _drain_append(spark, job, ST.zone_tags(job.accepted_stream(), zones(spark, folder)), "zone_tags")
+
+
+def stream_approx_vessels_per_hour(spark, folder):
+    from tidemark.streaming import ingest as ST
+
+    use_utc(spark)
+    root = work_dir(spark, "approx")
+    stream = ST.read_feed_stream(spark, f"{folder}/feed_reports.parquet")
+    ST.run_to_end(ST.start_complete(ST.approx_vessels_per_hour(stream), f"{root}/out", f"{root}/checkpoint"))
+    return spark.read.parquet(f"{root}/out")
+
+
+def stream_dedup(spark, folder):
+    from tidemark.streaming import ingest as ST
+
+    use_utc(spark)
+    root = work_dir(spark, "dedup")
+    view = ST.dedup_stream(ST.read_feed_stream(spark, f"{folder}/feed_reports.parquet"))
+    ST.run_to_end(ST.start_append(view, f"{root}/out", f"{root}/checkpoint"))
+    return spark.read.schema(view.schema).parquet(f"{root}/out")

@@ -62,6 +62,9 @@ class Storage:
     def exists(self, path: str) -> bool:
         return bool(self._fs.exists(self._p(path)))
 
+    def is_file(self, path: str) -> bool:
+        return bool(self._fs.isFile(self._p(path)))
+
     def mkdirs(self, path: str) -> None:
         self._fs.mkdirs(self._p(path))
 
