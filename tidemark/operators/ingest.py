@@ -21,10 +21,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.timeparts import hour_start, ntz
+from tidemark.functions.timeparts import HOUR, epoch_seconds, hour_start, ntz
 from tidemark.operators.enrich import enrich, missing_columns
 from tidemark.schema import KEY, TABLE_COLUMNS
-from tidemark.session import broadcast_if_small
+from tidemark.session import BROADCAST_ROW_LIMIT
 from tidemark.sources.feed import conform
 
 INT_MIN, INT_MAX = -(2**31), 2**31 - 1
@@ -90,21 +90,45 @@ def rejected(classified: DataFrame) -> DataFrame:
     return classified.where(F.col("reason").isNotNull()).select("msg_id", "reason")
 
 
-def partition_index(partitions: DataFrame) -> DataFrame:
+def _index_rows(bounds) -> list:
+    by_hour: dict = {}
+    for p_start, p_end in bounds:
+        if p_end <= p_start:
+            continue
+        width = int((p_end - p_start).total_seconds())
+        h = HOUR.start_of(p_start)
+        while h < p_end:
+            by_hour.setdefault(h, []).append((-width, p_start, p_end))
+            h += dt.timedelta(hours=1)
+    return [(h, sorted(set(c))) for h, c in by_hour.items()]
+
+
+def partition_index(partitions: DataFrame):
     """Hour buckets to the existing partitions covering them.
 
     One row per UTC hour touched by some partition, with the candidates ordered widest
     first, then earliest start. The index has one row per covered hour, so it stays
-    small (about 8,800 rows per year of history) and is broadcast after a size check.
+    small (about 8,800 rows per year of history). A partition list already held as
+    local data is indexed on the driver; otherwise Spark builds the index and it is
+    broadcast after a size check. Returns (index, broadcastable).
     """
+    if partitions.isLocal():
+        bounds = {(r["p_start"], r["p_end"]) for r in partitions.select("p_start", "p_end").collect()}
+        rows = _index_rows(bounds)
+        spark = partitions.sparkSession
+        schema = (
+            "_bucket timestamp_ntz, "
+            "_cands array<struct<nw: bigint, p_start: timestamp_ntz, p_end: timestamp_ntz>>"
+        )
+        return spark.createDataFrame(rows, schema), len(rows) <= BROADCAST_ROW_LIMIT
     parts = partitions.select("p_start", "p_end").distinct().where(F.col("p_end") > F.col("p_start"))
-    width = F.unix_timestamp(F.col("p_end").cast("timestamp")) - F.unix_timestamp(F.col("p_start").cast("timestamp"))
+    width = epoch_seconds(F.col("p_end")) - epoch_seconds(F.col("p_start"))
     buckets = F.sequence(
         hour_start(F.col("p_start")),
         F.col("p_end") - F.expr("INTERVAL 1 MICROSECOND"),
         F.expr("INTERVAL 1 HOUR"),
     )
-    return (
+    index = (
         parts.select("p_start", "p_end", width.alias("_w"), F.explode(buckets).alias("_bucket"))
         .groupBy("_bucket")
         .agg(
@@ -113,12 +137,16 @@ def partition_index(partitions: DataFrame) -> DataFrame:
             ).alias("_cands")
         )
     )
+    small = index.limit(BROADCAST_ROW_LIMIT + 1).count() <= BROADCAST_ROW_LIMIT
+    return index, small
 
 
 def route(rows: DataFrame, partitions: DataFrame, time_col: str = "datetime") -> DataFrame:
     """Adds ``p_start, p_end, existing``: the existing partition covering the row's time
     (widest, then earliest, if several) or else the UTC hour holding it."""
-    index = broadcast_if_small(partition_index(partitions))
+    index, small = partition_index(partitions)
+    if small:
+        index = F.broadcast(index)
     t = F.col(time_col)
     joined = rows.withColumn("_bucket", hour_start(t)).join(index, "_bucket", "left")
     hit = F.try_element_at(

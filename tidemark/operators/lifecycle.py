@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.timeparts import DAY, HOUR, Width, ntz
 from tidemark.operators.profile import partition_rows
-from tidemark.operators.spatial import with_inside
+from tidemark.operators.spatial import ZoneTest, add_inside, resolve_zone, with_inside
 from tidemark.schema import TABLE_COLUMNS
 from tidemark.session import broadcast_if_small
 
@@ -200,18 +200,16 @@ def partition_list(df: DataFrame) -> list[Bounds]:
     return [(r["p_start"], r["p_end"]) for r in rows]
 
 
-def apply_plan(df: DataFrame, plan: Plan, zones: DataFrame | None, zone_id: int) -> DataFrame:
+def apply_plan(df: DataFrame, plan: Plan, zone: ZoneTest | None) -> DataFrame:
     """Rows after the plan: expired partitions dropped, rows outside the zone deleted
     from cleaned partitions, new bounds set, repeated keys from an interrupted merge
     removed. One scan; the plan is a small broadcast table."""
     spark = df.sparkSession
     frame = broadcast_if_small(plan.frame(spark))
     rows = df.join(frame, ["p_start", "p_end"], "inner").where(~F.col("expired"))
-    if zones is not None and any(f.cleaned for f in plan.fates.values()):
-        rows = with_inside(rows, zones, zone_id, "_inside")
+    if zone is not None and any(f.cleaned for f in plan.fates.values()):
+        rows = add_inside(rows, zone, "_inside")
         rows = rows.where(~(F.col("cleaned") & F.coalesce(~F.col("_inside"), F.lit(False))))
-    else:
-        rows = rows.withColumn("_inside", F.lit(None).cast("boolean"))
     if plan.dedupe:
         w = Window.partitionBy("n_start", "n_end", "mmsi", "datetime")
         rows = rows.withColumn("_held", F.max(F.col("resident")).over(w)).where(
@@ -224,11 +222,14 @@ def apply_plan(df: DataFrame, plan: Plan, zones: DataFrame | None, zone_id: int)
     )
 
 
-def plan_for(df: DataFrame, zones: DataFrame | None, runs: list[dt.datetime], settings: Settings) -> Plan:
-    zone_ok = False
-    if zones is not None and settings.clean:
-        zone_ok = zones.where(F.col("zone_id") == F.lit(int(settings.zone_id))).limit(1).count() > 0
-    return plan_passes(partition_list(df), runs, settings, zone_ok)
+def plan_for(df: DataFrame, zone: ZoneTest | None, runs: list[dt.datetime], settings: Settings) -> Plan:
+    return plan_passes(partition_list(df), runs, settings, zone is not None)
+
+
+def _zone(zones: DataFrame | None, settings: Settings) -> ZoneTest | None:
+    if zones is None or not settings.clean:
+        return None
+    return resolve_zone(zones, settings.zone_id)
 
 
 # -- pure forms of the jobs ---------------------------------------------------------
@@ -236,7 +237,8 @@ def plan_for(df: DataFrame, zones: DataFrame | None, runs: list[dt.datetime], se
 
 def geofence_clean(df: DataFrame, zones: DataFrame, as_of: dt.datetime, zone_id: int = 1, grace: int = 2) -> DataFrame:
     s = Settings(zone_id=zone_id, grace=grace, expire=False, compact=False)
-    return apply_plan(df, plan_for(df, zones, [as_of], s), zones, zone_id)
+    zone = _zone(zones, s)
+    return apply_plan(df, plan_for(df, zone, [as_of], s), zone)
 
 
 def geofence_report(df: DataFrame, zones: DataFrame, as_of: dt.datetime, zone_id: int = 1, grace: int = 2) -> DataFrame:
@@ -256,7 +258,7 @@ def geofence_report(df: DataFrame, zones: DataFrame, as_of: dt.datetime, zone_id
 
 def compact(df: DataFrame, as_of: dt.datetime, group_by: Width = DAY) -> DataFrame:
     s = Settings(group_by=group_by, expire=False, clean=False)
-    return apply_plan(df, plan_for(df, None, [as_of], s), None, s.zone_id)
+    return apply_plan(df, plan_for(df, None, [as_of], s), None)
 
 
 def compacted_away(df: DataFrame, as_of: dt.datetime, group_by: Width = DAY) -> DataFrame:
@@ -267,7 +269,8 @@ def compacted_away(df: DataFrame, as_of: dt.datetime, group_by: Width = DAY) ->
 
 def maintenance_pass(df: DataFrame, zones: DataFrame, as_of: dt.datetime, settings: Settings = Settings()) -> DataFrame:
     """Retention, cleaning, compaction (and reclustering, which changes no row) once."""
-    return apply_plan(df, plan_for(df, zones, [as_of], settings), zones, settings.zone_id)
+    zone = _zone(zones, settings)
+    return apply_plan(df, plan_for(df, zone, [as_of], settings), zone)
 
 
 def replay_times(start: dt.datetime, end: dt.datetime, step: dt.timedelta = dt.timedelta(hours=1)) -> list[dt.datetime]:
@@ -286,14 +289,17 @@ def maintenance_replay(
     """Hourly passes from ``start`` to ``end``, each on the previous result, planned on
     the partition list and applied to the rows in one scan."""
     runs = replay_times(start, end)
-    return apply_plan(df, plan_for(df, zones, runs, settings), zones, settings.zone_id)
+    zone = _zone(zones, settings)
+    return apply_plan(df, plan_for(df, zone, runs, settings), zone)
 
 
 def maintenance_report(before: DataFrame, after: DataFrame, plan: Plan) -> DataFrame:
-    """Per partition present before or after: rows on each side and what happened."""
+    """Per partition present before or after: rows on each side and what happened.
+
+    ``before`` and ``after`` are row counts per partition (``p_start, p_end, rows``)."""
     spark = before.sparkSession
-    b = partition_rows(before).withColumnRenamed("rows", "rows_before")
-    a = partition_rows(after).withColumnRenamed("rows", "rows_after")
+    b = before.withColumnRenamed("rows", "rows_before")
+    a = after.withColumnRenamed("rows", "rows_after")
     fate = plan.frame(spark).select(
         "p_start", "p_end", "expired",
         (F.col("n_start").isNotNull() & ((F.col("n_start") != F.col("p_start")) | (F.col("n_end") != F.col("p_end")))).alias("moved"),

@@ -6,12 +6,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.geometry import point
-from tidemark.functions.timeparts import hour_start
+from tidemark.functions.timeparts import epoch_seconds, hour_start
 from tidemark.schema import REQUIRED_STORED, STATIC_FIELDS
 from tidemark.session import broadcast_if_small
 from tidemark.operators.spatial import APPROX_RSD
 
-_WIDTH = F.unix_timestamp(F.col("p_end").cast("timestamp")) - F.unix_timestamp(F.col("p_start").cast("timestamp"))
+
+
+def width_seconds():
+    return epoch_seconds(F.col("p_end")) - epoch_seconds(F.col("p_start"))
 
 
 def partition_rows(df: DataFrame) -> DataFrame:
@@ -27,7 +30,7 @@ def partition_profile(df: DataFrame) -> DataFrame:
         F.min("datetime").alias("first_datetime"),
         F.max("datetime").alias("last_datetime"),
     ).select(
-        "p_start", "p_end", _WIDTH.cast("long").alias("width_seconds"),
+        "p_start", "p_end", width_seconds().cast("long").alias("width_seconds"),
         "rows", "vessels", "first_datetime", "last_datetime",
     )
 

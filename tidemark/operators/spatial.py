@@ -10,6 +10,8 @@ equi-join on the cell is followed by the exact test.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,34 +28,46 @@ def inside_zone(rings, envelope, lon: str = "longitude", lat: str = "latitude")
     return inside_literal(F.col(lon), F.col(lat), rings, envelope)
 
 
-def _single_zone(zones: DataFrame, zone_id: int):
-    """Literal polygon of one zone, or a one-row DataFrame when it is too large to
-    unroll, or None when the zone is unknown or invalid."""
+@dataclass(frozen=True)
+class ZoneTest:
+    """A resolved zone: its polygon as literals, or as a one-row DataFrame when it has
+    too many vertices to unroll into an expression."""
+
+    zone_id: int
+    rings: list | None = None
+    envelope: tuple | None = None
+    frame: DataFrame | None = None
+
+
+def resolve_zone(zones: DataFrame, zone_id: int) -> ZoneTest | None:
+    """Look a zone up once; None when it is unknown or was not loaded (invalid)."""
     one = zones.where(F.col("zone_id") == F.lit(int(zone_id)))
     sized = one.select(
-        F.aggregate(F.col("shape.rings"), F.lit(0), lambda acc, r: acc + F.size(r)).alias("n")
+        F.aggregate(F.col("shape.rings"), F.lit(0), lambda acc, r: acc + F.size(r)).alias("n"),
+        F.when(
+            F.aggregate(F.col("shape.rings"), F.lit(0), lambda acc, r: acc + F.size(r)) <= MAX_LITERAL_VERTICES,
+            F.col("shape"),
+        ).alias("shape"),
     ).limit(2).collect()
     if not sized:
         return None
     if len(sized) > 1:
         raise ValueError(f"zone {zone_id} is defined more than once")
-    if sized[0]["n"] > MAX_LITERAL_VERTICES:
-        return one
-    row = one.first()
-    s = row["shape"]
+    s = sized[0]["shape"]
+    if s is None:
+        return ZoneTest(int(zone_id), frame=one)
     rings = [[(p["x"], p["y"]) for p in ring] for ring in s["rings"]]
-    return rings, (s["xmin"], s["ymin"], s["xmax"], s["ymax"])
+    return ZoneTest(int(zone_id), rings, (s["xmin"], s["ymin"], s["xmax"], s["ymax"]))
 
 
-def with_inside(df: DataFrame, zones: DataFrame, zone_id: int, name: str = "_inside") -> DataFrame:
+def add_inside(df: DataFrame, zone: ZoneTest | None, name: str = "_inside") -> DataFrame:
     """Adds a boolean: inside the zone (edges included), NULL when a coordinate is
-    NULL, NULL for every row when the zone is unknown or invalid."""
-    zone = _single_zone(zones, zone_id)
+    NULL, NULL for every row when there is no zone."""
     if zone is None:
         return df.withColumn(name, F.lit(None).cast("boolean"))
-    if isinstance(zone, DataFrame):
+    if zone.frame is not None:
         # One zone row, attached to every report by a broadcast hash join on a constant.
-        z = zone.select(
+        z = zone.frame.select(
             F.lit(0).alias("_zk"),
             F.col("shape.xmin").alias("_zx0"), F.col("shape.ymin").alias("_zy0"),
             F.col("shape.xmax").alias("_zx1"), F.col("shape.ymax").alias("_zy1"),
@@ -62,8 +76,11 @@ def with_inside(df: DataFrame, zones: DataFrame, zone_id: int, name: str = "_ins
         joined = df.withColumn("_zk", F.lit(0)).join(F.broadcast(z), "_zk", "left")
         test = inside_edges("longitude", "latitude", "_edges", "_zx0", "_zy0", "_zx1", "_zy1")
         return joined.withColumn(name, test).drop("_zk", "_zx0", "_zy0", "_zx1", "_zy1", "_edges")
-    rings, env = zone
-    return df.withColumn(name, inside_zone(rings, env))
+    return df.withColumn(name, inside_zone(zone.rings, zone.envelope))
+
+
+def with_inside(df: DataFrame, zones: DataFrame, zone_id: int, name: str = "_inside") -> DataFrame:
+    return add_inside(df, resolve_zone(zones, zone_id), name)
 
 
 def polygon_filter(df: DataFrame, zones: DataFrame, zone_id: int) -> DataFrame:
@@ -82,10 +99,8 @@ def zone_join(df: DataFrame, zones: DataFrame) -> DataFrame:
     if small is not None:
         if not small:
             return df.where(F.lit(False)).withColumn("zone_id", F.lit(None).cast("long"))
-        tags = F.array_compact(
-            F.array(*[F.when(inside_zone(r, e), F.lit(int(z))).cast("long") for z, r, e in small])
-        )
-        return df.withColumn("zone_id", F.explode(tags))
+        tags = F.array(*[F.when(inside_zone(r, e), F.lit(int(z))).cast("long") for z, r, e in small])
+        return df.withColumn("zone_id", F.explode(tags)).where(F.col("zone_id").isNotNull())
     return _grid_zone_join(df, zones)
 
 

@@ -1,9 +1,11 @@
 """Table jobs: they change a :class:`PositionTable` and return per-partition reports.
 
-Every job materializes what it will write (a reliable checkpoint in the shared
-checkpoint folder) before touching files, writes whole partitions only, publishes new
-partitions before removing the ones they replace, and leaves partitions it does not
-change untouched. Jobs are idempotent: a rerun at the same time changes no file.
+Jobs change whole partitions only. A rewrite is written in full to a hidden staging
+folder of the table before any partition folder is swapped, so it may read the
+partitions it replaces; new partitions are published before the ones they replace are
+removed, and partitions a job does not change keep their files. Input with random
+values (generated uuids) is materialized once with a reliable checkpoint in the shared
+checkpoint folder. Jobs are idempotent: a rerun at the same time changes no file.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from tidemark.operators import lifecycle as L
 from tidemark.operators.corrections import correction_report, report_corrections, unmatched_fixes
 from tidemark.operators.ingest import accepted_rows, classify, ingest_report, rejected
 from tidemark.operators.profile import partition_rows
-from tidemark.operators.spatial import with_inside
+from tidemark.operators.spatial import ZoneTest, add_inside
 from tidemark.functions.timeparts import ntz
 from tidemark.session import materialize
 from tidemark.sources.store import PositionTable
@@ -40,55 +42,60 @@ def ingest(
 ):
     """Validate ``feed`` against the table, append accepted rows, quarantine the rest.
 
-    Returns (accepted rows, rejected rows, per-partition report), all materialized.
-    Keys already in the table win, so a rerun after a stop appends only what is
-    missing and a full rerun appends nothing.
+    Returns (accepted rows, rejected rows, per-partition report). The judged batch is
+    materialized once, so generated uuids are fixed; everything after it is
+    deterministic. Keys already in the table win, so a rerun after a stop appends
+    only what is missing and a full rerun appends nothing.
     """
     partitions = table.partitions_df()
     judged = materialize(classify(feed, table.read(), as_of))
     rejects = rejected(judged)
-    n_rejected = rejects.count()
-    if strict and n_rejected:
-        raise IngestRefused(n_rejected)
-    rows = materialize(accepted_rows(judged, partitions))
-    report = materialize(ingest_report(rows, partitions))
+    if strict:
+        n_rejected = rejects.count()
+        if n_rejected:
+            raise IngestRefused(n_rejected)
+    rows = accepted_rows(judged, partitions)
+    report = ingest_report(rows, partitions)
     if quarantine is not None:
         rejects.write.mode("append").parquet(quarantine)
     table.append(rows)
     return rows, rejects, report
 
 
-def _deletions(table: PositionTable, plan: L.Plan, zones: DataFrame | None, zone_id: int) -> dict:
-    """Rows known outside the zone per cleaned partition, scanning only those."""
-    cleaned = [b for b, f in plan.fates.items() if f.cleaned and f.target is not None]
-    if not cleaned or zones is None:
+def partition_stats(table: PositionTable, bounds: list, zone: ZoneTest | None) -> dict:
+    """Rows and rows known outside the zone, per given partition, in one scan of them."""
+    if not bounds:
         return {}
     spark = table.spark
-    chosen = spark.createDataFrame(cleaned, "p_start timestamp_ntz, p_end timestamp_ntz")
-    hi = max(b[1] for b in cleaned)
-    rows = L.rows_in_partitions(table.read().where(F.col("p_end") <= ntz(hi)), chosen)
-    rows = with_inside(rows, zones, zone_id, "_inside")
-    outside = rows.where(F.coalesce(~F.col("_inside"), F.lit(False)))
-    return {(r["p_start"], r["p_end"]): r["rows"] for r in partition_rows(outside).collect()}
+    chosen = spark.createDataFrame(sorted(bounds), "p_start timestamp_ntz, p_end timestamp_ntz")
+    lo = min(b[0] for b in bounds)
+    hi = max(b[1] for b in bounds)
+    rows = L.rows_in_partitions(table.read().where((F.col("p_start") >= ntz(lo)) & (F.col("p_end") <= ntz(hi))), chosen)
+    rows = add_inside(rows.select("p_start", "p_end", "longitude", "latitude"), zone, "_inside")
+    outside = F.coalesce(~F.col("_inside"), F.lit(False)).cast("long")
+    got = rows.groupBy("p_start", "p_end").agg(F.count("*").alias("rows"), F.sum(outside).alias("outside")).collect()
+    return {(r["p_start"], r["p_end"]): (r["rows"], r["outside"]) for r in got}
 
 
 def run_plan(
     table: PositionTable,
     plan: L.Plan,
-    zones: DataFrame | None,
-    zone_id: int,
+    zone: ZoneTest | None,
     archive: str | None = None,
 ) -> dict:
     """Carry out a partition plan on the table.
 
-    Expired partitions are removed without reading them. Partitions that lose rows
-    and groups that receive rows are rewritten, spatially ordered, in one job; merged
-    sources go (or move to ``archive``) after the new partitions are in place.
-    Returns what changed, for reports.
+    Expired partitions are removed without reading them. One scan counts, in the
+    cleanable partitions, the rows known outside the zone. Partitions that lose rows
+    and groups that receive rows are then rewritten, spatially ordered, in one job;
+    merged sources go (or move to ``archive``) after the new partitions are in place.
+    Returns the statistics and what changed.
     """
-    deleted = _deletions(table, plan, zones, zone_id)
+    cleaned = [b for b, f in plan.fates.items() if f.cleaned and f.target is not None]
+    stats = partition_stats(table, cleaned, zone) if zone is not None else {}
+    deleted = {b: out for b, (_, out) in stats.items() if out > 0}
     merged = {b for b, f in plan.fates.items() if f.target is not None and f.target != b}
-    targets = {plan.fates[b].target for b in merged} | {b for b in deleted}
+    targets = {plan.fates[b].target for b in merged} | set(deleted)
     sources = {b for b, f in plan.fates.items() if f.target in targets}
     expired = [b for b, f in plan.fates.items() if f.target is None]
     if sources:
@@ -100,64 +107,50 @@ def run_plan(
             table.read().where((F.col("p_start") >= ntz(lo)) & (F.col("p_end") <= ntz(hi))), chosen
         )
         sub = L.Plan({b: plan.fates[b] for b in sources})
-        new_rows = materialize(L.apply_plan(rows, sub, zones, zone_id))
-        table.replace(new_rows, spatial=True)
-        written = {(r["p_start"], r["p_end"]) for r in new_rows.select("p_start", "p_end").distinct().collect()}
+        written = table.replace(L.apply_plan(rows, sub, zone if deleted else None), spatial=True)
         if archive is not None and merged:
             table.archive(sorted(merged), archive)
         # sources whose rows now live elsewhere, and partitions emptied by cleaning
         table.drop([b for b in sources if b not in written])
     table.drop(expired)
-    return {"deleted": deleted, "merged": merged, "expired": expired, "rewritten": targets}
+    return {"stats": stats, "deleted": deleted, "merged": merged, "expired": expired, "rewritten": targets}
+
+
+def _counts(df: DataFrame) -> DataFrame:
+    """Rows per partition, collected (one row per partition) and kept as local data."""
+    spark = df.sparkSession
+    rows = [(r["p_start"], r["p_end"], r["rows"]) for r in partition_rows(df).collect()]
+    return spark.createDataFrame(rows, "p_start timestamp_ntz, p_end timestamp_ntz, rows long")
 
 
 def maintenance_pass(table: PositionTable, zones: DataFrame, as_of: dt.datetime, settings: L.Settings = L.Settings()):
     """Retention, cleaning, compaction and reclustering in one read and one write.
 
     Returns the per-partition report (rows before and after, status)."""
-    before = materialize(partition_rows(table.read()))
-    plan = L.plan_passes(table.partitions(), [as_of], settings, _zone_ok(zones, settings))
-    run_plan(table, plan, zones, settings.zone_id)
-    after = partition_rows(table.read())
-    return _report(before, after, plan)
-
-
-def _report(before: DataFrame, after: DataFrame, plan: L.Plan) -> DataFrame:
-    b = before.withColumnRenamed("rows", "rows_before")
-    a = after.withColumnRenamed("rows", "rows_after")
-    spark = before.sparkSession
-    fate = plan.frame(spark).select(
-        "p_start", "p_end", "expired",
-        (F.col("n_start").isNotNull() & ((F.col("n_start") != F.col("p_start")) | (F.col("n_end") != F.col("p_end")))).alias("moved"),
-    )
-    both = b.join(a, ["p_start", "p_end"], "full").join(F.broadcast(fate), ["p_start", "p_end"], "left")
-    rb = F.coalesce(F.col("rows_before"), F.lit(0)).cast("long")
-    ra = F.coalesce(F.col("rows_after"), F.lit(0)).cast("long")
-    status = (
-        F.when(F.coalesce(F.col("expired"), F.lit(False)), "expired")
-        .when(F.coalesce(F.col("moved"), F.lit(False)) & F.col("rows_before").isNotNull(), "merged")
-        .when(F.col("rows_before").isNotNull() & F.col("rows_after").isNull(), "removed")
-        .when(F.col("rows_before").isNull(), "created")
-        .when(rb != ra, "changed")
-        .otherwise("unchanged")
-    )
-    return materialize(both.select("p_start", "p_end", rb.alias("rows_before"), ra.alias("rows_after"), status.alias("status")))
-
-
-def _zone_ok(zones: DataFrame | None, settings: L.Settings) -> bool:
-    if zones is None or not settings.clean:
-        return False
-    return zones.where(F.col("zone_id") == F.lit(int(settings.zone_id))).limit(1).count() > 0
+    before = _counts(table.read())
+    zone = L._zone(zones, settings)
+    plan = L.plan_passes(table.partitions(), [as_of], settings, zone is not None)
+    run_plan(table, plan, zone)
+    return L.maintenance_report(before, _counts(table.read()), plan)
 
 
 def geofence_clean(table: PositionTable, zones: DataFrame, as_of: dt.datetime, zone_id: int = 1, grace: int = 2) -> DataFrame:
     """Delete reports outside the zone from cleanable partitions; returns per cleanable
     partition ``rows_before, rows_deleted, rows_after``."""
     settings = L.Settings(zone_id=zone_id, grace=grace, expire=False, compact=False)
-    report = materialize(L.geofence_report(table.read(), zones, as_of, zone_id, grace))
-    plan = L.plan_passes(table.partitions(), [as_of], settings, _zone_ok(zones, settings))
-    run_plan(table, plan, zones, zone_id)
-    return report
+    zone = L._zone(zones, settings)
+    cutoff = L.clean_cutoff(as_of, grace, settings.interval)
+    cleanable = [b for b in table.partitions() if b[1] <= cutoff]
+    plan = L.plan_passes(table.partitions(), [as_of], settings, zone is not None)
+    done = run_plan(table, plan, zone)
+    if zone is None:
+        counts = partition_stats(table, cleanable, None)
+    else:
+        counts = done["stats"]
+    rows = [(b[0], b[1], n, out, n - out) for b, (n, out) in sorted(counts.items())]
+    return table.spark.createDataFrame(
+        rows, "p_start timestamp_ntz, p_end timestamp_ntz, rows_before long, rows_deleted long, rows_after long"
+    )
 
 
 def recluster(table: PositionTable, partitions: list) -> DataFrame:
@@ -166,9 +159,8 @@ def recluster(table: PositionTable, partitions: list) -> DataFrame:
     spark = table.spark
     if partitions:
         chosen = spark.createDataFrame([tuple(b) for b in partitions], "p_start timestamp_ntz, p_end timestamp_ntz")
-        rows = materialize(L.apply_plan(L.rows_in_partitions(table.read(), chosen), plan, None, 1))
-        table.replace(rows, spatial=True)
-        return partition_rows(rows)
+        table.replace(L.apply_plan(L.rows_in_partitions(table.read(), chosen), plan, None), spatial=True)
+        return partition_rows(L.rows_in_partitions(table.read(), chosen))
     return spark.createDataFrame([], "p_start timestamp_ntz, p_end timestamp_ntz, rows long")
 
 
@@ -177,7 +169,7 @@ def compact(table: PositionTable, as_of: dt.datetime, group_by=L.DAY, archive: s
     moved there under their old bounds instead of being removed."""
     settings = L.Settings(group_by=group_by, expire=False, clean=False)
     plan = L.plan_passes(table.partitions(), [as_of], settings, False)
-    return run_plan(table, plan, None, settings.zone_id, archive=archive)
+    return run_plan(table, plan, None, archive=archive)
 
 
 def expire(table: PositionTable, as_of: dt.datetime, retention: dt.timedelta = dt.timedelta(days=7)) -> list:
@@ -191,15 +183,18 @@ def expire(table: PositionTable, as_of: dt.datetime, retention: dt.timedelta = d
 def apply_corrections(table: PositionTable, fixes: DataFrame):
     """Apply fixes, rewriting only partitions that hold corrected rows.
 
-    Returns (per-partition report, unmatched fixes), both materialized."""
+    Returns (per-partition report, unmatched fixes), both computed before any file changes."""
     stored = table.read()
-    report = materialize(correction_report(stored, fixes))
+    spark = table.spark
+    report_rows = correction_report(stored, fixes).collect()
+    report = spark.createDataFrame(
+        [tuple(r) for r in report_rows],
+        "p_start timestamp_ntz, p_end timestamp_ntz, rows_corrected long, fixes_applied long",
+    )
     unmatched = materialize(unmatched_fixes(stored, fixes))
-    touched = [(r["p_start"], r["p_end"]) for r in report.select("p_start", "p_end").collect()]
+    touched = [(r["p_start"], r["p_end"]) for r in report_rows]
     if touched:
-        spark = table.spark
         chosen = spark.createDataFrame(touched, "p_start timestamp_ntz, p_end timestamp_ntz")
         rows = L.rows_in_partitions(stored, chosen)
-        new_rows = materialize(report_corrections(rows, fixes))
-        table.replace(new_rows, spatial=False)
+        table.replace(report_corrections(rows, fixes), spatial=False)
     return report, unmatched

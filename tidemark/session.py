@@ -86,6 +86,13 @@ class Storage:
             if s.isDirectory()
         ]
 
+    def glob(self, pattern: str) -> list[tuple[str, bool, int]]:
+        """Paths matching a glob in one call: (path, is_dir, bytes)."""
+        found = self._fs.globStatus(self._p(pattern))
+        if found is None:
+            return []
+        return [(s.getPath().toString(), bool(s.isDirectory()), int(s.getLen())) for s in found]
+
     def files(self, path: str) -> list[tuple[str, int]]:
         """Data files directly in ``path``: (name, bytes), hidden files skipped."""
         if not self.exists(path):

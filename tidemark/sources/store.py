@@ -39,6 +39,14 @@ def read_store(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def _bounds_of(folder: str):
+    """Bounds of a ``.../p_start=<key>/p_end=<key>`` folder, or None."""
+    parts = folder.rstrip("/").split("/")
+    if len(parts) < 2 or not parts[-2].startswith("p_start=") or not parts[-1].startswith("p_end="):
+        return None
+    return (time_of_key(int(parts[-2].split("=", 1)[1])), time_of_key(int(parts[-1].split("=", 1)[1])))
+
+
 def to_folder_keys(df: DataFrame) -> DataFrame:
     return df.withColumn("p_start", partition_key(F.col("p_start"))).withColumn(
         "p_end", partition_key(F.col("p_end"))
@@ -65,17 +73,15 @@ class PositionTable:
         )
 
     def partition_paths(self) -> dict[tuple[dt.datetime, dt.datetime], str]:
-        """Partition bounds to folder, from the folder listing (no data is read)."""
+        """Partition bounds to folder, from one listing of data files (no data is read)."""
         out = {}
-        for a in self.fs.list_dirs(self.root):
-            if not a.startswith("p_start="):
+        for path, is_dir, _ in self.fs.glob(f"{self.root}/p_start=*/p_end=*/*.parquet"):
+            if is_dir:
                 continue
-            for b in self.fs.list_dirs(f"{self.root}/{a}"):
-                if b.startswith("p_end="):
-                    path = f"{self.root}/{a}/{b}"
-                    if self.fs.files(path):
-                        key = (time_of_key(int(a.split("=", 1)[1])), time_of_key(int(b.split("=", 1)[1])))
-                        out[key] = path
+            folder = path.rsplit("/", 1)[0]
+            b = _bounds_of(folder)
+            if b is not None:
+                out[b] = folder
         return out
 
     def partitions(self) -> list[tuple[dt.datetime, dt.datetime]]:
@@ -87,11 +93,14 @@ class PositionTable:
         return self.spark.createDataFrame(rows, schema)
 
     def file_stats(self) -> DataFrame:
-        """Per partition: data files and their bytes, from the listing."""
-        rows = []
-        for (s, e), path in sorted(self.partition_paths().items()):
-            files = self.fs.files(path)
-            rows.append((s, e, len(files), sum(b for _, b in files)))
+        """Per partition: data files and their bytes, from one listing."""
+        stats: dict = {}
+        for path, is_dir, size in self.fs.glob(f"{self.root}/p_start=*/p_end=*/*.parquet"):
+            b = None if is_dir else _bounds_of(path.rsplit("/", 1)[0])
+            if b is not None:
+                n, total = stats.get(b, (0, 0))
+                stats[b] = (n + 1, total + size)
+        rows = [(b[0], b[1], n, total) for b, (n, total) in sorted(stats.items())]
         return self.spark.createDataFrame(
             rows, "p_start timestamp_ntz, p_end timestamp_ntz, files long, bytes long"
         )
@@ -101,17 +110,19 @@ class PositionTable:
 
     # -- writing ------------------------------------------------------------
     def _layout(self, df: DataFrame, spatial: bool = False) -> DataFrame:
-        """Cluster rows by partition; large partitions are split over several tasks."""
+        """Cluster rows by partition for the write.
+
+        The rebalance hint lets adaptive execution split a partition too large for one
+        task (a busy hour) and merge small ones, without a sampling pass; rows are
+        then sorted by partition and by Z-order (spatial) or key inside each task.
+        """
         from tidemark.functions.geometry import z_order
 
-        sort = ["p_start", "p_end"]
+        laid = df.hint("rebalance", "p_start", "p_end")
         if spatial:
-            df = df.withColumn("_z", z_order(F.col("longitude"), F.col("latitude")))
-            sort = sort + ["_z", "mmsi", "datetime"]
-        else:
-            sort = sort + ["mmsi", "datetime"]
-        laid = df.repartitionByRange(*[F.col(c) for c in sort]).sortWithinPartitions(*sort)
-        return laid.drop("_z") if spatial else laid
+            laid = laid.withColumn("_z", z_order(F.col("longitude"), F.col("latitude")))
+            return laid.sortWithinPartitions("p_start", "p_end", "_z", "mmsi", "datetime").drop("_z")
+        return laid.sortWithinPartitions("p_start", "p_end", "mmsi", "datetime")
 
     def _writer(self, df: DataFrame, spatial: bool = False):
         out = to_folder_keys(self._layout(df.select(*TABLE_COLUMNS), spatial))
@@ -122,13 +133,33 @@ class PositionTable:
         self.fs.mkdirs(self.root)
         self._writer(df, spatial).mode("append").parquet(self.root)
 
-    def replace(self, df: DataFrame, spatial: bool = False) -> None:
+    def replace(self, df: DataFrame, spatial: bool = False) -> set:
         """Replace the partitions present in ``df`` with its rows; others are untouched.
 
-        ``df`` must not read this table lazily: materialize it first.
+        ``df`` may read this table: it is written in full to a hidden staging folder
+        first, then each written partition folder is swapped in (the old one moved
+        aside and removed once all are in place). Returns the bounds written.
         """
-        self.fs.mkdirs(self.root)
-        self._writer(df, spatial).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.root)
+        run = Storage.new_run_id()
+        staging = f"{self.root}/_staging/{run}"
+        trash = f"{self.root}/_replaced/{run}"
+        self._writer(df, spatial).mode("overwrite").parquet(staging)
+        written = set()
+        for folder, is_dir, _ in self.fs.glob(f"{staging}/p_start=*/p_end=*"):
+            b = _bounds_of(folder) if is_dir else None
+            if b is None:
+                continue
+            target = self.path_of(*b)
+            if self.fs.exists(target):
+                self.fs.rename(target, f"{trash}/{target[len(self.root) + 1:]}")
+            self.fs.rename(folder, target)
+            written.add(b)
+        self.fs.delete(staging)
+        self.fs.delete(trash)
+        for d in ("_staging", "_replaced"):
+            if not self.fs.list_dirs(f"{self.root}/{d}"):
+                self.fs.delete(f"{self.root}/{d}")
+        return written
 
     def drop(self, bounds) -> int:
         """Remove whole partitions by their bounds; returns how many folders went."""
@@ -160,11 +191,10 @@ class PositionTable:
         self._prune_empty_parents()
 
     def _prune_empty_parents(self) -> None:
-        for a in self.fs.list_dirs(self.root):
-            if a.startswith("p_start=") and not self.fs.list_dirs(f"{self.root}/{a}") and not self.fs.files(
-                f"{self.root}/{a}"
-            ):
-                self.fs.delete(f"{self.root}/{a}")
+        parents = {p.rstrip("/") for p, is_dir, _ in self.fs.glob(f"{self.root}/p_start=*") if is_dir}
+        used = {p.rsplit("/", 1)[0] for p, _, _ in self.fs.glob(f"{self.root}/p_start=*/*")}
+        for p in parents - used:
+            self.fs.delete(p)
 
     @classmethod
     def create(cls, spark: SparkSession, root: str, rows: DataFrame, spatial: bool = False) -> "PositionTable":
