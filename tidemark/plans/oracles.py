@@ -348,7 +348,6 @@ SELECT p_start, p_end, count(*) AS rows FROM position_store WHERE p_end < {_EXPI
     "compaction_groups": f"""WITH {CLOCK}, {_MEMBERS}
 SELECT g_start, g_end, count(*) AS fine_partitions, sum(rows) AS rows FROM members GROUP BY ALL ORDER BY g_start""",
     "compact_partitions": f"WITH {CLOCK}, {_MEMBERS}, {_COMPACTED} SELECT * FROM compacted",
-    "compaction_resume": f"WITH {CLOCK}, {_MEMBERS}, {_COMPACTED} SELECT * FROM compacted",
     "compact_archive": f"""WITH {CLOCK}, {_MEMBERS}
 SELECT s.* FROM position_store s JOIN members m USING (p_start, p_end)""",
     "geofence_report": f"""WITH {CLOCK}, {ZONES}, {STORE_ZONE1}
