@@ -10,15 +10,16 @@ applies of
 - ``duplicate``: a later arrival of a key seen earlier in the batch, arrival being
   ordered by ``received_at`` then ``msg_id``.
 
-The batch is hash-partitioned once on the key: the join with the stored keys and the
-ranking of arrivals reuse that partitioning.
+The first arrival of each key comes from a min aggregate with map-side combine, and
+rows meet it (and the stored-key flag) in one equi-join on the key, so no step sorts
+all copies of a key in one task.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.timeparts import HOUR, epoch_seconds, hour_start, ntz
@@ -70,14 +71,24 @@ def classify(
             missing_columns().isNotNull(), F.lit("missing")
         ),
     )
-    valid = rows.where(F.col("_pre").isNull())
+    # A row id taken before any shuffle breaks ties between identical copies, so exactly
+    # one copy of a replayed message wins.
+    valid = rows.where(F.col("_pre").isNull()).withColumn("_row", F.monotonically_increasing_id())
+    order = F.struct(
+        *[e for c in arrival for e in (F.col(c).isNull(), F.col(c))], F.col("_row")
+    )
+    valid = valid.withColumn("_order", order)
+    # The first arrival per key by a min aggregate (map-side combine), so a key carried
+    # by a huge number of rows is reduced in every task before the shuffle; the
+    # stored-key flag rides on the same one-row-per-key table. Rows then meet their
+    # key's row in one equi-join, which adaptive execution splits for a hot key.
+    firsts = valid.groupBy(*KEY).agg(F.min("_order").alias("_first"))
     known = stored_keys_for(stored, valid).withColumn("_stored", F.lit(True))
-    flagged = valid.join(known, KEY, "left")
-    rank = F.row_number().over(Window.partitionBy(*KEY).orderBy(*[F.col(c).asc_nulls_last() for c in arrival]))
-    judged = flagged.withColumn(
+    firsts = firsts.join(known, KEY, "left")
+    judged = valid.join(firsts, KEY, "left").withColumn(
         "reason",
-        F.when(F.col("_stored"), F.lit("stored")).when(rank > 1, F.lit("duplicate")),
-    ).drop("_stored", "_pre")
+        F.when(F.col("_stored"), F.lit("stored")).when(F.col("_row") != F.col("_first._row"), F.lit("duplicate")),
+    ).drop("_stored", "_pre", "_row", "_order", "_first")
     refused = rows.where(F.col("_pre").isNotNull()).withColumnRenamed("_pre", "reason")
     return judged.unionByName(refused)
 
@@ -187,7 +198,8 @@ def first_per_key(feed: DataFrame) -> DataFrame:
     """Per key among valid rows: the first arrival's msg_id and coordinates, and copies.
 
     One aggregation with map-side combine: ``min`` over a struct led by the arrival
-    order picks the first arrival without ranking all rows.
+    order (missing arrival values last, as in ingest) picks the first arrival without
+    ranking all rows.
     """
     valid = feed.where(
         F.col("mmsi").isNotNull()
@@ -199,7 +211,12 @@ def first_per_key(feed: DataFrame) -> DataFrame:
     return (
         valid.groupBy("mmsi", "datetime")
         .agg(
-            F.min(F.struct("received_at", "msg_id", "longitude", "latitude")).alias("_first"),
+            F.min(
+                F.struct(
+                    F.col("received_at").isNull(), "received_at",
+                    F.col("msg_id").isNull(), "msg_id", "longitude", "latitude",
+                )
+            ).alias("_first"),
             F.count("*").alias("copies"),
         )
         .select(
@@ -234,19 +251,19 @@ def key_conflicts(feed: DataFrame, stored: DataFrame) -> DataFrame:
 def duplicate_keys(feed: DataFrame) -> DataFrame:
     """Keys carried by two or more feed rows, with rows, messages and coordinate variants.
 
-    The row count per key is taken first with a window; only keys with repeats reach
-    the distinct counts, so their extra work is proportional to the repeats.
+    One aggregation: the distinct counts are planned as partial aggregates on (key,
+    value) before the per-key ones, so every stage combines map-side and a key carried
+    by a huge number of rows never lands in one task whole.
     """
     keyed = feed.where(F.col("mmsi").isNotNull() & F.col("datetime").isNotNull())
-    counted = keyed.withColumn("_rows", F.count("*").over(Window.partitionBy("mmsi", "datetime")))
     return (
-        counted.where(F.col("_rows") > 1)
-        .groupBy("mmsi", "datetime")
+        keyed.groupBy("mmsi", "datetime")
         .agg(
-            F.first("_rows").alias("rows"),
+            F.count("*").alias("rows"),
             F.count_distinct("msg_id").alias("messages"),
             F.count_distinct(F.struct("longitude", "latitude")).alias("variants"),
         )
+        .where(F.col("rows") > 1)
         .select(F.col("mmsi").cast("long"), "datetime", "rows", "messages", "variants")
     )
 

@@ -24,7 +24,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.timeparts import DAY, HOUR, Width, ntz
@@ -211,10 +211,13 @@ def apply_plan(df: DataFrame, plan: Plan, zone: ZoneTest | None) -> DataFrame:
         rows = add_inside(rows, zone, "_inside")
         rows = rows.where(~(F.col("cleaned") & F.coalesce(~F.col("_inside"), F.lit(False))))
     if plan.dedupe:
-        w = Window.partitionBy("n_start", "n_end", "mmsi", "datetime")
-        rows = rows.withColumn("_held", F.max(F.col("resident")).over(w)).where(
-            ~(F.col("incoming") & F.coalesce(F.col("_held"), F.lit(False)))
-        )
+        # Keys a receiving partition already holds: a distinct with map-side combine,
+        # then an anti join of the incoming rows on (new bounds, key).
+        keys = ("n_start", "n_end", "mmsi", "datetime")
+        held = rows.where(F.col("resident")).select(*[F.col(c).alias(f"_h_{c}") for c in keys]).distinct()
+        cond = [F.col(c).eqNullSafe(F.col(f"_h_{c}")) for c in keys]
+        kept_incoming = rows.where(F.col("incoming")).join(held, cond, "left_anti")
+        rows = rows.where(~F.col("incoming")).unionByName(kept_incoming)
     return rows.select(
         *[c for c in TABLE_COLUMNS if c not in ("p_start", "p_end")],
         F.col("n_start").alias("p_start"),

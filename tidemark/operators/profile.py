@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.geometry import point
@@ -68,7 +68,12 @@ def store_validate(df: DataFrame) -> DataFrame:
     for c in REQUIRED_STORED:
         missing = missing | F.col(c).isNull()
     key_ok = F.col("mmsi").isNotNull() & F.col("datetime").isNotNull()
-    df = df.withColumn("_repeats", F.when(key_ok, F.count("*").over(Window.partitionBy("mmsi", "datetime"))).otherwise(0))
+    # Rows per key from a count with map-side combine, joined back on the key (a join
+    # adaptive execution splits for a hot key) rather than a window over the key.
+    repeats_per_key = df.where(key_ok).groupBy("mmsi", "datetime").agg(F.count("*").alias("_repeats"))
+    df = df.join(repeats_per_key, ["mmsi", "datetime"], "left").withColumn(
+        "_repeats", F.coalesce(F.col("_repeats"), F.lit(0))
+    )
     repeats = F.col("_repeats")
     out_of_partition = ~((F.col("p_start") <= F.col("datetime")) & (F.col("datetime") < F.col("p_end")))
     mismatch = ~F.col("shape").eqNullSafe(point(F.col("longitude"), F.col("latitude")))
