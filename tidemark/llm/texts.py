@@ -8,7 +8,9 @@ from collections.abc import Iterator
 
 SLICE_CHARS = 2_000_000
 _RARE_ASCII = "\t\r\x0b\x0c\x1c\x1d\x1e\x1f\0"
-_RARE = re.compile(r"[\t\r\x0b\x0c\x1c-\x1f\0\x85\xa0  -     　]")
+#: White space other than space and newline, and the mark that cuts texts.
+_RARE = re.compile("[%s]" % re.escape("".join(map(chr, (
+    0, 9, 11, 12, 13, *range(0x1C, 0x20), 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)))))
 _EDGE = re.compile(r"(?<=\S)(?= \S)")
 
 
