@@ -78,22 +78,25 @@ def _repeated_words(words: DataFrame) -> DataFrame:
     ).drop("again")
 
 
-def measure(docs: DataFrame, id_col: str = "doc_id", text: str = "text") -> DataFrame:
+def measure(docs: DataFrame, id_col: str = "doc_id", text: str = "text", with_row: bool = False) -> DataFrame:
     """Per document its id and the counts that the rules use; null and empty texts count 0.
+    ``with_row`` adds the whole document as ``row``.
 
     Words are runs of characters other than ASCII white space. A line counts as repeated
     if it has a word and equals an earlier line.
     """
-    body = docs.select(F.col(id_col).alias("doc_id"), text_of(text).alias("body"))
+    row = [F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")] * with_row
+    body = docs.select(F.col(id_col).alias("doc_id"), text_of(text).alias("body"), *row)
+    row = ["row"] * with_row
     lines = F.filter(F.split("body", "\n"), lambda x: x.rlike(WORD))
     counted = body.select(
-        "doc_id",
+        "doc_id", *row,
         computed_once(_words(F.col("body"))).alias("words"),
         F.regexp_count("body", F.lit(r"[#*$%&|<>]")).cast("long").alias("n_symbols"),
         F.regexp_count("body", F.lit(r"!!")).cast("long").alias("n_shouts"),
         computed_once(lines).alias("lines"),
     ).select(
-        "doc_id", "n_symbols", "n_shouts",
+        "doc_id", *row, "n_symbols", "n_shouts",
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
         F.size("words").alias("n_words"),
         computed_once(F.transform("words", lambda w: F.xxhash64(w))).alias("hashes"),
@@ -103,13 +106,13 @@ def measure(docs: DataFrame, id_col: str = "doc_id", text: str = "text") -> Data
     return _repeated_words(counted).withColumn("n_words", F.col("n_words").cast("long"))
 
 
-def ledger(docs: DataFrame, id_col: str = "doc_id", text: str = "text") -> DataFrame:
+def ledger(docs: DataFrame, id_col: str = "doc_id", text: str = "text", with_row: bool = False) -> DataFrame:
     """The measurements of every document and ``failed_rules``, a bit for each failed rule."""
     bits = [F.when(F.expr(rule), F.lit(BIT[name])).otherwise(F.lit(0)) for name, rule in RULES.items()]
     failed = bits[0]
     for b in bits[1:]:
         failed = failed.bitwiseOR(b)
-    return measure(docs, id_col, text).withColumn("failed_rules", failed.cast("long"))
+    return measure(docs, id_col, text, with_row).withColumn("failed_rules", failed.cast("long"))
 
 
 def fails(policy: Policy) -> Column:
@@ -117,6 +120,11 @@ def fails(policy: Policy) -> Column:
     return F.col("failed_rules").bitwiseAND(F.lit(policy.mask)) != 0
 
 
+def kept_documents(docs: DataFrame, policy: Policy = STANDARD, id_col: str = "doc_id", text: str = "text") -> DataFrame:
+    """The rows that fail no rule of the policy, with all their columns."""
+    return ledger(docs, id_col, text, with_row=True).where(~fails(policy)).select("row.*")
+
+
 def ablation(rows: DataFrame, policy: Policy = STANDARD) -> DataFrame:
     """Per rule of the policy: documents that fail it, and those that only it rejects.
 

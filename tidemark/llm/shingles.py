@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import numpy as np
 
-REGISTERS = 96
+REGISTERS = 192
 MANTISSA = 10  # bits kept after the leading zeros
 _SPACE = np.isin(np.arange(256), (32, *range(9, 14)))
 _FOLD = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint64)
