@@ -67,9 +67,10 @@ def test_one_of_each_group_stays_with_all_columns(spark):
     assert without_near_copies(docs.limit(0)).count() == 0
 
 
-def test_components_of_chains_and_stars(spark):
+@pytest.mark.parametrize("task_links", [0, 1000])
+def test_components_of_chains_and_stars(spark, task_links):
     chain = [(k, k + 1) for k in range(100, 160)]
     star = [(7, k) for k in range(200, 260)]
     loose = [(1000, 1000), (5, 6), (6, 5)]
-    got = {r.node: r.root for r in components(spark.createDataFrame(chain + star + loose, "a long, b long")).collect()}
+    got = {r.node: r.root for r in components(spark.createDataFrame(chain + star + loose, "a long, b long"), task_links).collect()}
     assert got == {**{k: 100 for k in range(101, 161)}, **{k: 7 for k in range(200, 260)}, 6: 5}

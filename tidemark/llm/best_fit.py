@@ -96,7 +96,7 @@ def _cutter(path: str, size: int, with_ids: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, end = WordEncoder.load(path), np.array([END], "<u4").tobytes()
         for batch in batches:
-            for start, part in slices(batch.column("body").to_pylist()):
+            for start, part in slices(batch.column("body")):
                 docs, pieces = [], []
                 for k, ids in enumerate(encoder.encode(part)):
                     ids += end

@@ -167,7 +167,7 @@ def _digests(path: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = Codec.load(path)
         for batch in batches:
-            for start, part in slices(batch.column("body").to_pylist()):
+            for start, part in slices(batch.column("body")):
                 ids = codec.encode(part)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").slice(start, len(part)), pa.array([len(i) // 4 for i in ids], pa.int64()),
@@ -182,7 +182,7 @@ def _encoder(path: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = Codec.load(path)
         for batch in batches:
-            for start, part in slices(batch.column("body").to_pylist()):
+            for start, part in slices(batch.column("body")):
                 ids = [np.frombuffer(i, "<u4").astype(np.int32) for i in codec.encode(part)]
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(start, len(part)), pa.array(ids, pa.list_(pa.int32()))], ["doc_id", "ids"])
 

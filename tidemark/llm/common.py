@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.session import BROADCAST_ROW_LIMIT, work_dir
+from tidemark.session import work_dir
 
+BROADCAST_ROWS = 100_000  # narrow rows: a few MB on every executor
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -40,7 +41,7 @@ def written(df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def small_side(table: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> tuple[DataFrame, bool]:
+def small_side(table: DataFrame, max_rows: int = BROADCAST_ROWS) -> tuple[DataFrame, bool]:
     """A written table of narrow rows, hinted for broadcast if it has at most ``max_rows``
     rows, and whether it was; beyond that the planner's shuffle join splits hot keys."""
     small = table.count() <= max_rows

@@ -34,8 +34,9 @@ def band_width(percent: int, registers: int = REGISTERS) -> int:
 
 
 def band_keys(registers: np.ndarray, width: int) -> np.ndarray:
-    """A hash of each band of each row of registers."""
-    bands = registers.reshape(len(registers), -1, width).astype(np.uint64)
+    """A hash of each band of each row of registers. A band's registers lie far apart, as
+    neighbours hold the same borrowed value in small sets."""
+    bands = registers.reshape(len(registers), width, registers.shape[1] // width).swapaxes(1, 2).astype(np.uint64)
     keys = np.broadcast_to(np.arange(1, bands.shape[1] + 1, dtype=np.uint64), bands.shape[:2])
     for k in range(width):
         keys = mix(keys * np.uint64(31) + bands[:, :, k])
@@ -45,7 +46,7 @@ def band_keys(registers: np.ndarray, width: int) -> np.ndarray:
 def _outliner(shingle_words: int, band: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start, part in slices(batch.column("body").to_pylist()):
+            for start, part in slices(batch.column("body")):
                 sets = shingle_sets(part, shingle_words)
                 keys = band_keys(sketches(sets), band)
                 cut = batch.slice(start, len(part))
@@ -108,8 +109,9 @@ def merges(sets: list[np.ndarray], roots: np.ndarray, asked: np.ndarray, percent
 
 def _joiner(shingle_words: int, percent: int):
     def run(table: pa.Table) -> pa.Table:
-        rows = table.select(["clump", "node", "root", "asked", "body"]).to_pandas().drop_duplicates("node").sort_values("clump", kind="stable")
-        sets = [s for _, part in slices(rows["body"].tolist()) for s in shingle_sets(part, shingle_words)]
+        rows = table.select(["clump", "node", "root", "asked"]).to_pandas().drop_duplicates("node").sort_values("clump", kind="stable")
+        texts = table.column("body").take(pa.array(rows.index)).chunks
+        sets = [s for chunk in texts for _, part in slices(chunk) for s in shingle_sets(part, shingle_words)]
         roots, asked = rows["root"].to_numpy(), rows["asked"].to_numpy(dtype=bool)
         edges = [*np.flatnonzero(np.diff(rows["clump"].to_numpy(), prepend=-1)), len(rows)]
         found = [m for a, b in zip(edges, edges[1:]) for m in merges(sets[a:b], roots[a:b], asked[a:b], percent)]

@@ -6,7 +6,11 @@ import os
 import re
 from collections.abc import Iterator
 
-SLICE_CHARS = 2_000_000
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+SLICE_BYTES = 1_000_000
 _RARE_ASCII = "\t\r\x0b\x0c\x1c\x1d\x1e\x1f\0"
 #: White space other than space and newline, and the mark that cuts texts.
 _RARE = re.compile("[%s]" % re.escape("".join(map(chr, (
@@ -31,15 +35,13 @@ def units(text: str) -> list[str]:
     return text.replace(" ", "\0 ").split("\0")
 
 
-def slices(texts: list[str | None], limit: int = SLICE_CHARS) -> Iterator[tuple[int, list[str]]]:
-    """Consecutive texts with about ``limit`` characters together, and where they start;
-    bounds what a task holds besides one text."""
-    start, held, part = 0, 0, []
-    for k, t in enumerate(texts):
-        part.append(t or "")
-        held += len(part[-1])
-        if held >= limit:
-            yield start, part
-            start, held, part = k + 1, 0, []
-    if part:
-        yield start, part
+def slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, list[str]]]:
+    """Consecutive texts with at most ``limit`` bytes together, or one longer text, and where
+    they start; bounds what a task holds as Python objects. Null is read as empty."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+    start = 0
+    while start < len(column):
+        before = ends[start - 1] if start else 0
+        stop = max(start + 1, int(np.searchsorted(ends, before + limit, side="right")))
+        yield start, [t or "" for t in column.slice(start, stop - start).to_pylist()]
+        start = stop

@@ -31,7 +31,7 @@ def _vocabulary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return out
 
     for batch in batches:
-        for _, part in slices(batch.column(0).to_pylist()):
+        for _, part in slices(batch.column(0)):
             for text in part:
                 seen.update(set(units(text)))
             if len(seen) > HELD_UNITS:
@@ -57,7 +57,7 @@ def _frequencies(common):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = common.value
         for batch in batches:
-            for start, part in slices(batch.column("body").to_pylist()):
+            for start, part in slices(batch.column("body")):
                 known, rare, times = [], [], []
                 for text in part:
                     seen = Counter(units(text))
