@@ -7,6 +7,10 @@ the threshold get an exact count.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,6 +52,41 @@ def widespread_lines(lines: DataFrame, min_sites: int = MIN_SITES, log_registers
     return spread.where(sure).select("line", "first_id").unionByName(spread.where(~sure).join(confirmed, "line", "left_semi").select("line", "first_id"))
 
 
+def _finder(boilerplate: DataFrame) -> Callable[..., Column]:
+    """A function of a text's line keys and its document's id: the places of lines to remove."""
+    rows = boilerplate.select("line", F.col("first_id").cast("string")).toPandas().sort_values("line")
+    held = boilerplate.sparkSession.sparkContext.broadcast((rows["line"].to_numpy(), rows["first_id"].to_numpy(dtype=object)))
+
+    @F.pandas_udf("array<int>")
+    def places(keys: pd.Series, ids: pd.Series) -> pd.Series:
+        lines, first = held.value
+        sizes = keys.map(len).to_numpy()
+        every = np.concatenate(keys.to_numpy())
+        at = np.searchsorted(lines, every).clip(max=len(lines) - 1)
+        hits = np.flatnonzero(lines[at] == every)
+        owner = np.repeat(np.arange(len(keys)), sizes)[hits]
+        gone = first[at[hits]] != ids.to_numpy(dtype=object)[owner]
+        inside = hits[gone] - (np.cumsum(sizes) - sizes)[owner[gone]]
+        ends = np.searchsorted(owner[gone], np.arange(1, len(keys)))
+        return pd.Series(np.split(inside.astype(np.int32), ends))
+
+    return places
+
+
+def _without_listed(docs: DataFrame, boilerplate: DataFrame, id_col: str, text: str) -> DataFrame:
+    """Removal where the text is read, for a list of lines that every task can hold."""
+    lines = F.split(F.col(text), "\n")
+    if boilerplate.isEmpty():
+        return docs.withColumn("n_removed_lines", F.lit(0).cast("long"))
+    keys = F.coalesce(F.transform(lines, _key), F.array().cast("array<long>"))
+    found = docs.withColumn("__places", _finder(boilerplate)(keys, F.col(id_col).cast("string")))
+    kept = F.filter(lines, lambda x, k: ~F.array_contains("__places", k))
+    return found.withColumns({
+        "n_removed_lines": F.size("__places").cast("long"),
+        text: F.when(F.size("__places") == 0, F.col(text)).otherwise(F.array_join(kept, "\n")),
+    }).drop("__places")
+
+
 def remove_widespread_lines(
     docs: DataFrame, min_sites: int = MIN_SITES, min_chars: int = MIN_CHARS, id_col: str = "doc_id", text: str = "text", site: str = "source"
 ) -> DataFrame:
@@ -58,7 +97,9 @@ def remove_widespread_lines(
     stays null; documents stay even if nothing is left of them.
     """
     lines = _lines(docs, id_col, text, site, min_chars)
-    boilerplate, _ = small_side(written(widespread_lines(lines, min_sites), "boilerplate"))
+    boilerplate, small = small_side(written(widespread_lines(lines, min_sites), "boilerplate"))
+    if small:
+        return _without_listed(docs, boilerplate, id_col, text)
     hits = (
         lines.join(boilerplate, "line").where(~F.col("id").eqNullSafe(F.col("first_id")))
         .groupBy("id", "version").agg(F.collect_set("line").alias("__lines")).withColumnsRenamed({"id": "__id", "version": "__version"})
