@@ -1,0 +1,66 @@
+"""Stopped partition swaps, reads of chosen partitions, and numbering over many tasks."""
+
+from __future__ import annotations
+
+import datetime as dt
+
+import pytest
+from pyspark.sql import functions as F
+
+from tidemark.operators.lookup import number_rows
+from tidemark.plans import jobs
+from tidemark.sources.store import PositionTable, read_store
+
+
+@pytest.fixture(scope="module")
+def two_partitions(spark, data_dir):
+    rows = read_store(spark, f"{data_dir}/sf0.001/position_store.parquet")
+    bounds = [tuple(r) for r in rows.select("p_start", "p_end").distinct().orderBy("p_start").limit(2).collect()]
+    return rows.where(F.col("p_start").isin([b[0] for b in bounds])).cache(), bounds
+
+
+@pytest.mark.parametrize("how", ["before", "after", "refused"])
+@pytest.mark.parametrize("step", range(4))
+def test_a_stopped_swap_is_finished_by_the_next_job(spark, scratch, two_partitions, how, step):
+    rows, bounds = two_partitions
+    table = PositionTable.create(spark, f"{scratch}/table", rows)
+    rename, calls = table.fs.rename, []
+
+    def stopping(source, target):
+        calls.append(source)
+        if len(calls) == step + 1:
+            if how == "after":
+                rename(source, target)
+            if how == "refused":
+                return False
+            raise KeyboardInterrupt
+        return rename(source, target)
+
+    table.fs.rename = stopping
+    with pytest.raises((KeyboardInterrupt, OSError)):
+        jobs.recluster(table, bounds)
+    again = PositionTable(spark, table.root)
+    counted = {(r.p_start, r.p_end): r.rows for r in jobs.recluster(again, bounds).collect()}
+    assert sum(counted.values()) == rows.count() and set(counted) == set(bounds)
+    assert sorted(r.uuid for r in again.read().select("uuid").collect()) == sorted(r.uuid for r in rows.select("uuid").collect())
+
+
+def test_only_the_folders_of_chosen_partitions_are_read(spark, scratch, two_partitions):
+    rows, bounds = two_partitions
+    table = PositionTable.create(spark, f"{scratch}/table", rows)
+    files = table.read(bounds[:1]).inputFiles()
+    assert files and all(f"p_end={bounds[0][1]:%Y%m%d%H%M%S}/" in f for f in files)
+    assert table.read([(dt.datetime(1990, 1, 1), dt.datetime(1990, 1, 2))]).count() == 0
+
+
+def test_rows_are_numbered_without_gaps_over_many_tasks(spark):
+    wide = spark.range(600_000).select(F.xxhash64("id").alias("place"), F.sha2(F.col("id").cast("string"), 512).alias("load"), "id")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "4m")
+    try:
+        got = number_rows(wide, [F.col("place")])
+        row = got.agg(F.count("*"), F.countDistinct("seq"), F.min("seq"), F.max("seq")).first()
+        assert tuple(row) == (600_000, 600_000, 1, 600_000)
+        firsts = [r.place for r in got.orderBy("seq").select("place").limit(1000).collect()]
+        assert firsts == [r.place for r in wide.orderBy("place").select("place").limit(1000).collect()]
+    finally:
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")

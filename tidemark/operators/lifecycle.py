@@ -296,10 +296,12 @@ def maintenance_replay(
     return apply_plan(df, plan_for(df, zone, runs, settings), zone)
 
 
-def maintenance_report(before: DataFrame, after: DataFrame, plan: Plan) -> DataFrame:
+def maintenance_report(before: DataFrame, after: DataFrame, plan: Plan, emptied: set[Bounds]) -> DataFrame:
     """Per partition present before or after: rows on each side and what happened.
 
-    ``before`` and ``after`` are row counts per partition (``p_start, p_end, rows``)."""
+    ``before`` and ``after`` are row counts per partition (``p_start, p_end, rows``).
+    Partitions that cleaning ``emptied`` had no rows left to merge: they are removed."""
+    plan = Plan({b: f for b, f in plan.fates.items() if b not in emptied or f.target is None})
     spark = before.sparkSession
     b = before.withColumnRenamed("rows", "rows_before")
     a = after.withColumnRenamed("rows", "rows_after")

@@ -17,7 +17,7 @@ from tidemark.functions.geometry import in_box
 from tidemark.functions.timeparts import ntz
 from tidemark.operators.ingest import time_span
 from tidemark.schema import KEY, TABLE_COLUMNS
-from tidemark.session import broadcast_if_small
+from tidemark.session import broadcast_if_small, materialize
 
 
 def bounds_overlap(start: dt.datetime, end: dt.datetime) -> Column:
@@ -75,9 +75,10 @@ def bbox_filter(df: DataFrame, xmin: float, ymin: float, xmax: float, ymax: floa
 def number_rows(df: DataFrame, order: list[Column], name: str = "seq") -> DataFrame:
     """Number rows 1, 2, ... in ``order`` (which must be a total order) without moving
     them into one task: a range-partitioned sort, then each row's position inside its
-    partition plus the sizes of the partitions before it."""
+    partition plus the sizes of the partitions before it. Positions and sizes are taken
+    from one stored result, as a second range sort may cut the rows elsewhere."""
     sorted_df = df.repartitionByRange(*order).sortWithinPartitions(*order)
-    ids = sorted_df.withColumn("_mid", F.monotonically_increasing_id())
+    ids = materialize(sorted_df.withColumn("_mid", F.monotonically_increasing_id()))
     ids = ids.withColumn("_part", F.shiftright(F.col("_mid"), 33)).withColumn(
         "_local", F.col("_mid").bitwiseAND((1 << 33) - 1)
     )

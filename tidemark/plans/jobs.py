@@ -20,7 +20,6 @@ from tidemark.operators.corrections import correction_report, report_corrections
 from tidemark.operators.ingest import accepted_rows, classify, ingest_report, rejected
 from tidemark.operators.profile import partition_rows
 from tidemark.operators.spatial import ZoneTest, add_inside
-from tidemark.functions.timeparts import ntz
 from tidemark.session import materialize
 from tidemark.sources.store import PositionTable
 
@@ -47,6 +46,7 @@ def ingest(
     deterministic. Keys already in the table win, so a rerun after a stop appends
     only what is missing and a full rerun appends nothing.
     """
+    table.recover()
     partitions = table.partitions_df()
     judged = materialize(classify(feed, table.read(), as_of))
     rejects = rejected(judged)
@@ -66,12 +66,7 @@ def partition_stats(table: PositionTable, bounds: list, zone: ZoneTest | None) -
     """Rows and rows known outside the zone, per given partition, in one scan of them."""
     if not bounds:
         return {}
-    spark = table.spark
-    chosen = spark.createDataFrame(sorted(bounds), "p_start timestamp_ntz, p_end timestamp_ntz")
-    lo = min(b[0] for b in bounds)
-    hi = max(b[1] for b in bounds)
-    rows = L.rows_in_partitions(table.read().where((F.col("p_start") >= ntz(lo)) & (F.col("p_end") <= ntz(hi))), chosen)
-    rows = add_inside(rows.select("p_start", "p_end", "longitude", "latitude"), zone, "_inside")
+    rows = add_inside(table.read(bounds).select("p_start", "p_end", "longitude", "latitude"), zone, "_inside")
     outside = F.coalesce(~F.col("_inside"), F.lit(False)).cast("long")
     got = rows.groupBy("p_start", "p_end").agg(F.count("*").alias("rows"), F.sum(outside).alias("outside")).collect()
     return {(r["p_start"], r["p_end"]): (r["rows"], r["outside"]) for r in got}
@@ -99,15 +94,8 @@ def run_plan(
     sources = {b for b, f in plan.fates.items() if f.target in targets}
     expired = [b for b, f in plan.fates.items() if f.target is None]
     if sources:
-        spark = table.spark
-        chosen = spark.createDataFrame(sorted(sources), "p_start timestamp_ntz, p_end timestamp_ntz")
-        lo = min(b[0] for b in sources)
-        hi = max(b[1] for b in sources)
-        rows = L.rows_in_partitions(
-            table.read().where((F.col("p_start") >= ntz(lo)) & (F.col("p_end") <= ntz(hi))), chosen
-        )
         sub = L.Plan({b: plan.fates[b] for b in sources})
-        written = table.replace(L.apply_plan(rows, sub, zone if deleted else None), spatial=True)
+        written = table.replace(L.apply_plan(table.read(sources), sub, zone if deleted else None), spatial=True)
         if archive is not None and merged:
             table.archive(sorted(merged), archive)
         # sources whose rows now live elsewhere, and partitions emptied by cleaning
@@ -127,16 +115,19 @@ def maintenance_pass(table: PositionTable, zones: DataFrame, as_of: dt.datetime,
     """Retention, cleaning, compaction and reclustering in one read and one write.
 
     Returns the per-partition report (rows before and after, status)."""
+    table.recover()
     before = _counts(table.read())
     zone = L._zone(zones, settings)
     plan = L.plan_passes(table.partitions(), [as_of], settings, zone is not None)
-    run_plan(table, plan, zone)
-    return L.maintenance_report(before, _counts(table.read()), plan)
+    done = run_plan(table, plan, zone)
+    emptied = {b for b, (rows, outside) in done["stats"].items() if rows == outside}
+    return L.maintenance_report(before, _counts(table.read()), plan, emptied)
 
 
 def geofence_clean(table: PositionTable, zones: DataFrame, as_of: dt.datetime, zone_id: int = 1, grace: int = 2) -> DataFrame:
     """Delete reports outside the zone from cleanable partitions; returns per cleanable
     partition ``rows_before, rows_deleted, rows_after``."""
+    table.recover()
     settings = L.Settings(zone_id=zone_id, grace=grace, expire=False, compact=False)
     zone = L._zone(zones, settings)
     cutoff = L.clean_cutoff(as_of, grace, settings.interval)
@@ -155,18 +146,17 @@ def geofence_clean(table: PositionTable, zones: DataFrame, as_of: dt.datetime, z
 
 def recluster(table: PositionTable, partitions: list) -> DataFrame:
     """Rewrite the given partitions in spatial order; rows do not change."""
+    table.recover()
     plan = L.Plan({tuple(b): L.Fate(tuple(b)) for b in partitions})
-    spark = table.spark
     if partitions:
-        chosen = spark.createDataFrame([tuple(b) for b in partitions], "p_start timestamp_ntz, p_end timestamp_ntz")
-        table.replace(L.apply_plan(L.rows_in_partitions(table.read(), chosen), plan, None), spatial=True)
-        return partition_rows(L.rows_in_partitions(table.read(), chosen))
-    return spark.createDataFrame([], "p_start timestamp_ntz, p_end timestamp_ntz, rows long")
+        table.replace(L.apply_plan(table.read(partitions), plan, None), spatial=True)
+    return partition_rows(table.read(partitions))
 
 
 def compact(table: PositionTable, as_of: dt.datetime, group_by=L.DAY, archive: str | None = None):
     """Merge old fine partitions into one per group; with ``archive`` the originals are
     moved there under their old bounds instead of being removed."""
+    table.recover()
     settings = L.Settings(group_by=group_by, expire=False, clean=False)
     plan = L.plan_passes(table.partitions(), [as_of], settings, False)
     return run_plan(table, plan, None, archive=archive)
@@ -174,6 +164,7 @@ def compact(table: PositionTable, as_of: dt.datetime, group_by=L.DAY, archive: s
 
 def expire(table: PositionTable, as_of: dt.datetime, retention: dt.timedelta = dt.timedelta(days=7)) -> list:
     """Remove partitions that ended before the retention period; nothing is rewritten."""
+    table.recover()
     cut = L.expiry_cutoff(as_of, retention)
     gone = [b for b in table.partitions() if b[1] < cut]
     table.drop(gone)
@@ -184,6 +175,7 @@ def apply_corrections(table: PositionTable, fixes: DataFrame):
     """Apply fixes, rewriting only partitions that hold corrected rows.
 
     Returns (per-partition report, unmatched fixes), both computed before any file changes."""
+    table.recover()
     stored = table.read()
     spark = table.spark
     report_rows = correction_report(stored, fixes).collect()
@@ -194,7 +186,5 @@ def apply_corrections(table: PositionTable, fixes: DataFrame):
     unmatched = materialize(unmatched_fixes(stored, fixes))
     touched = [(r["p_start"], r["p_end"]) for r in report_rows]
     if touched:
-        chosen = spark.createDataFrame(touched, "p_start timestamp_ntz, p_end timestamp_ntz")
-        rows = L.rows_in_partitions(stored, chosen)
-        table.replace(report_corrections(rows, fixes), spatial=False)
+        table.replace(report_corrections(table.read(touched), fixes), spatial=False)
     return report, unmatched

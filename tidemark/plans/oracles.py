@@ -363,7 +363,7 @@ SELECT p_start, p_end, rows_after AS rows FROM g WHERE rows_deleted > 0 AND rows
     "maintenance_report": f"""WITH {CLOCK}, {ZONES}, {STORE_ZONE1}, {_MAINTAINED},
 b AS (SELECT p_start, p_end, count(*) AS rows FROM position_store GROUP BY ALL),
 a AS (SELECT p_start, p_end, count(*) AS rows FROM maintained GROUP BY ALL),
-m AS (SELECT p_start, p_end FROM kmembers)
+m AS (SELECT DISTINCT p_start, p_end FROM kept JOIN kmembers USING (p_start, p_end))
 SELECT coalesce(b.p_start, a.p_start) AS p_start, coalesce(b.p_end, a.p_end) AS p_end,
        coalesce(b.rows, 0) AS rows_before, coalesce(a.rows, 0) AS rows_after,
        {_REPORT_CASES.format(exp=_EXPIRE_CUT)} AS status

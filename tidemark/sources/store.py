@@ -63,9 +63,16 @@ class PositionTable:
         self.max_records_per_file = max_records_per_file
 
     # -- reading ------------------------------------------------------------
-    def read(self) -> DataFrame:
+    def read(self, bounds=None) -> DataFrame:
+        """All rows, or those of the given partitions, whose folders alone are read."""
         self.fs.mkdirs(self.root)
-        df = self.spark.read.schema(_FOLDER_SCHEMA).option("basePath", self.root).parquet(self.root)
+        folders = [self.root]
+        if bounds is not None:
+            paths = self.partition_paths()
+            folders = [paths[b] for b in sorted(map(tuple, bounds)) if b in paths]
+            if not folders:
+                return self.read().where(F.lit(False))
+        df = self.spark.read.schema(_FOLDER_SCHEMA).option("basePath", self.root).parquet(*folders)
         return df.select(
             *[F.col(c) for c in TABLE_COLUMNS[:-2]],
             from_partition_key(F.col("p_start")).alias("p_start"),
@@ -138,12 +145,37 @@ class PositionTable:
 
         ``df`` may read this table: it is written in full to a hidden staging folder
         first, then each written partition folder is swapped in (the old one moved
-        aside and removed once all are in place). Returns the bounds written.
+        aside and removed once all are in place). A swap is announced before it begins,
+        so that :meth:`recover` can finish it. Returns the bounds written.
         """
         run = Storage.new_run_id()
-        staging = f"{self.root}/_staging/{run}"
-        trash = f"{self.root}/_replaced/{run}"
+        staging, trash, mark = (f"{self.root}/{d}/{run}" for d in ("_staging", "_replaced", "_swaps"))
         self._writer(df, spatial).mode("overwrite").parquet(staging)
+        self.fs.mkdirs(mark)
+        written = self._swap(run)
+        for d in (mark, staging, trash):
+            self.fs.delete(d)
+        for d in ("_staging", "_replaced", "_swaps"):
+            if not self.fs.list_dirs(f"{self.root}/{d}"):
+                self.fs.delete(f"{self.root}/{d}")
+        return written
+
+    def recover(self) -> None:
+        """Finish the swaps of jobs that were stopped. Every job that changes the table
+        calls this first; only one may run at a time. What the finished swaps replaced
+        stays in the hidden folder ``_replaced``."""
+        for run in self.fs.list_dirs(f"{self.root}/_swaps"):
+            self._swap(run)
+            self._move(f"{self.root}/_swaps/{run}", f"{self.root}/_replaced/{run}/_finished")
+
+    def _move(self, source: str, target: str) -> None:
+        if not self.fs.rename(source, target):
+            raise OSError(f"could not move {source} to {target}")
+
+    def _swap(self, run: str) -> set:
+        """Put the staged folders that are left in place of the table's own. A staged folder
+        goes last, so that whatever stands at its target before is still the old one."""
+        staging, trash = f"{self.root}/_staging/{run}", f"{self.root}/_replaced/{run}"
         written = set()
         for folder, is_dir, _ in self.fs.glob(f"{staging}/p_start=*/p_end=*"):
             b = _bounds_of(folder) if is_dir else None
@@ -151,14 +183,9 @@ class PositionTable:
                 continue
             target = self.path_of(*b)
             if self.fs.exists(target):
-                self.fs.rename(target, f"{trash}/{target[len(self.root) + 1:]}")
-            self.fs.rename(folder, target)
+                self._move(target, f"{trash}/{target[len(self.root) + 1:]}")
+            self._move(folder, target)
             written.add(b)
-        self.fs.delete(staging)
-        self.fs.delete(trash)
-        for d in ("_staging", "_replaced"):
-            if not self.fs.list_dirs(f"{self.root}/{d}"):
-                self.fs.delete(f"{self.root}/{d}")
         return written
 
     def drop(self, bounds) -> int:
