@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -63,10 +64,30 @@ def test_zone_join_pairs_each_point_with_every_zone_it_lies_in(zones, points):
     assert got == want
 
 
-def test_grid_join_agrees_with_compiled_expressions(zones, points):
-    got = sorted(r["id"] * 10 + r["zone_id"] for r in S._grid_zone_join(points, zones).select("id", "zone_id").collect())
-    want = sorted(i * 10 + z for i, (_, e) in enumerate(CASES) for z in (1, 2, 3) if e[z - 1])
-    assert got == want
+@pytest.mark.parametrize("corners", [300, 5000])
+def test_zones_with_many_corners(spark, corners):
+    """A star of alternating radii, against a plain loop over all its edges."""
+    turns = np.linspace(0, 2 * np.pi, corners, endpoint=False)
+    radius = np.where(np.arange(corners) % 2, 1.5, 2.0)
+    ring = [(float(x), float(y)) for x, y in zip(radius * np.cos(turns), radius * np.sin(turns))]
+    ring.append(ring[0])
+    text = "SRID=4326;POLYGON((" + ",".join(f"{x!r} {y!r}" for x, y in ring) + "))"
+    star = zones_load(spark.createDataFrame([(7, text, None)], ZONE_SOURCE_SCHEMA))
+    spots = np.random.default_rng(7).uniform(-2.2, 2.2, (2000, 2)).tolist() + [list(ring[0]), list(ring[corners // 3])]
+
+    def inside(x, y):
+        if (x, y) in ring:
+            return True
+        crossed = 0
+        for (ax, ay), (bx, by) in zip(ring, ring[1:]):
+            crossed += (ay > y) != (by > y) and x < ax + (y - ay) * (bx - ax) / (by - ay)
+        return crossed % 2 == 1
+
+    want = sorted(i for i, (x, y) in enumerate(spots) if inside(x, y))
+    df = spark.createDataFrame([(i, x, y) for i, (x, y) in enumerate(spots)], "id int, longitude double, latitude double")
+    assert sorted(r["id"] for r in S.zone_join(df, star).collect()) == want
+    assert sorted(r["id"] for r in S.polygon_filter(df, star, 7).collect()) == want
+    assert S.outside_zone(df, star, 7).count() == len(spots) - len(want)
 
 
 def test_unknown_zone_selects_nothing(zones, points):

@@ -15,8 +15,6 @@ NULL coordinate gives NULL (unknown).
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -48,43 +46,6 @@ def in_box(px: Column, py: Column, xmin, ymin, xmax, ymax) -> Column:
     )
 
 
-def _edges(rings):
-    for ring in rings:
-        for a, b in zip(ring[:-1], ring[1:]):
-            yield a, b
-
-
-def inside_literal(px: Column, py: Column, rings, envelope=None) -> Column:
-    """Point-in-polygon for a polygon known on the driver, unrolled into one expression.
-
-    ``rings`` is a list of rings, each a list of (x, y) pairs with the closing point
-    repeated. Unrolled, the test stays inside whole-stage code generation; the
-    envelope test runs first and decides most points.
-    """
-    if envelope is None:
-        xs = [p[0] for p in rings[0]]
-        ys = [p[1] for p in rings[0]]
-        envelope = (min(xs), min(ys), max(xs), max(ys))
-    on_edge = []
-    crossings = []
-    for (ax, ay), (bx, by) in _edges(rings):
-        cross = F.lit(float(bx - ax)) * (py - F.lit(float(ay))) - F.lit(float(by - ay)) * (
-            px - F.lit(float(ax))
-        )
-        on_edge.append(
-            (cross == 0)
-            & px.between(float(min(ax, bx)), float(max(ax, bx)))
-            & py.between(float(min(ay, by)), float(max(ay, by)))
-        )
-        if ay == by:
-            continue  # a horizontal edge never straddles the ray
-        straddles = (F.lit(float(ay)) > py) != (F.lit(float(by)) > py)
-        crossings.append(F.when(straddles & ((cross > 0) == F.lit(by > ay)), 1).otherwise(0))
-    on_any = reduce(lambda a, b: a | b, on_edge) if on_edge else F.lit(False)
-    count = reduce(lambda a, b: a + b, crossings) if crossings else F.lit(0)
-    return in_box(px, py, *envelope) & (on_any | (count % 2 == 1))
-
-
 def edges_expr(rings_col: str) -> Column:
     """All edges of all rings of a polygon column: ``array<struct<ax, ay, bx, by>>``."""
     return F.expr(
@@ -94,7 +55,8 @@ def edges_expr(rings_col: str) -> Column:
 
 
 def inside_edges(px: str, py: str, edges: str, xmin: str, ymin: str, xmax: str, ymax: str) -> Column:
-    """Point-in-polygon against an edge array column (polygons only known at run time)."""
+    """Point-in-polygon against an array of edges. Of the polygon's edges, those that reach
+    the point's latitude are enough."""
     cross = f"((e.bx - e.ax) * ({py} - e.ay) - (e.by - e.ay) * ({px} - e.ax))"
     on_edge = (
         f"exists({edges}, e -> {cross} = 0 "

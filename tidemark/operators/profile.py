@@ -135,3 +135,14 @@ def vessel_static_latest(df: DataFrame) -> DataFrame:
     for f in STATIC_FIELDS:
         aggs.append(F.max_by(F.col(f), F.when(F.col(f).isNotNull(), F.col("datetime"))).alias(f))
     return df.groupBy("mmsi").agg(*aggs).select("mmsi", "last_seen", *STATIC_FIELDS)
+
+
+def partition_skew(df: DataFrame) -> DataFrame:
+    """Per partition its rows, its busiest vessel (of several, the smallest mmsi), that
+    vessel's rows and their share."""
+    vessels = df.groupBy("p_start", "p_end", "mmsi").agg(F.count("*").alias("n"))
+    top = F.max(F.struct("n", (-F.col("mmsi").cast("long")).alias("m")))
+    return vessels.groupBy("p_start", "p_end").agg(F.sum("n").alias("rows"), top.alias("_t")).select(
+        "p_start", "p_end", "rows", (-F.col("_t.m")).cast("int").alias("top_mmsi"),
+        F.col("_t.n").alias("top_rows"), (F.col("_t.n") / F.col("rows")).alias("share"),
+    )

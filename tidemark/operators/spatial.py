@@ -1,11 +1,9 @@
 """Spatial operators: polygon filter, the report-zone join and zone statistics.
 
-Zones are small reference data. When a count proves them small (see
-``collect_zones``) each zone's polygon is compiled into a column expression and the
-"join" is a projection over the reports: no shuffle, no pairing of rows, whole-stage
-code generation. Larger zone tables go through a grid index: zones are expanded to the
-1-degree cells their envelope touches, reports get the cell they fall in, and an
-equi-join on the cell is followed by the exact test.
+Zones are cut into narrow bands of latitude, each holding only the edges that reach into
+it. A report meets its band in an equi-join and is tested against those few edges, so a
+coastline with thousands of corners costs about as much as a rectangle. The bands are
+broadcast when a count of their edges proves them small.
 """
 
 from __future__ import annotations
@@ -15,49 +13,65 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.geometry import edges_expr, inside_edges, inside_literal
+from tidemark.functions.geometry import edges_expr, inside_edges
 from tidemark.functions.timeparts import hour_start
 from tidemark.operators.lookup import number_rows
-from tidemark.session import broadcast_if_small
-from tidemark.sources.zones import MAX_LITERAL_VERTICES, collect_zones
+from tidemark.session import materialize
 
-CELL_DEGREES = 1.0
+BANDS_PER_DEGREE = 64  # a power of two, so that the band of a latitude is exact
+BROADCAST_EDGES = 1_000_000  # about 50 MB
+_ZONE_FIELDS = ["_edges", "_shape", "_zx0", "_zy0", "_zx1", "_zy1"]
 
 
-def inside_zone(rings, envelope, lon: str = "longitude", lat: str = "latitude") -> Column:
-    return inside_literal(F.col(lon), F.col(lat), rings, envelope)
+def _band(lat: Column) -> Column:
+    return F.floor(lat * BANDS_PER_DEGREE).cast("long")
+
+
+def zone_bands(zones: DataFrame) -> DataFrame:
+    """One row per zone and band of latitude, with the zone's envelope and the edges that
+    reach into the band."""
+    edges = zones.withColumn("_shape", F.monotonically_increasing_id()).select(
+        "zone_id", "_shape",
+        F.col("shape.xmin").alias("_zx0"), F.col("shape.ymin").alias("_zy0"),
+        F.col("shape.xmax").alias("_zx1"), F.col("shape.ymax").alias("_zy1"),
+        F.explode(edges_expr("shape.rings")).alias("_edge"),
+    )
+    ends = F.col("_edge.ay"), F.col("_edge.by")
+    banded = edges.withColumn("_band", F.explode(F.sequence(_band(F.least(*ends)), _band(F.greatest(*ends)))))
+    return banded.groupBy("zone_id", "_shape", "_zx0", "_zy0", "_zx1", "_zy1", "_band").agg(
+        F.collect_list("_edge").alias("_edges")
+    )
+
+
+def _checked_bands(zones: DataFrame) -> tuple[DataFrame, int]:
+    """The zones' bands, computed once and broadcast if they are small, and the number of zones."""
+    bands = materialize(zone_bands(zones))
+    size = bands.agg(F.sum(F.size("_edges")).alias("edges"), F.count_distinct("_shape").alias("zones")).first()
+    return F.broadcast(bands) if (size["edges"] or 0) <= BROADCAST_EDGES else bands, size["zones"]
+
+
+def _with_band(df: DataFrame) -> DataFrame:
+    return df.withColumn("_band", F.when(~F.isnan("latitude"), _band(F.col("latitude"))))
+
+
+def _inside() -> Column:
+    return inside_edges("longitude", "latitude", "_edges", "_zx0", "_zy0", "_zx1", "_zy1")
 
 
 @dataclass(frozen=True)
 class ZoneTest:
-    """A resolved zone: its polygon as literals, or as a one-row DataFrame when it has
-    too many vertices to unroll into an expression."""
+    """A zone that was looked up once, as its bands."""
 
     zone_id: int
-    rings: list | None = None
-    envelope: tuple | None = None
-    frame: DataFrame | None = None
+    bands: DataFrame
 
 
 def resolve_zone(zones: DataFrame, zone_id: int) -> ZoneTest | None:
     """Look a zone up once; None when it is unknown or was not loaded (invalid)."""
-    one = zones.where(F.col("zone_id") == F.lit(int(zone_id)))
-    sized = one.select(
-        F.aggregate(F.col("shape.rings"), F.lit(0), lambda acc, r: acc + F.size(r)).alias("n"),
-        F.when(
-            F.aggregate(F.col("shape.rings"), F.lit(0), lambda acc, r: acc + F.size(r)) <= MAX_LITERAL_VERTICES,
-            F.col("shape"),
-        ).alias("shape"),
-    ).limit(2).collect()
-    if not sized:
-        return None
-    if len(sized) > 1:
+    bands, found = _checked_bands(zones.where(F.col("zone_id") == F.lit(int(zone_id))))
+    if found > 1:
         raise ValueError(f"zone {zone_id} is defined more than once")
-    s = sized[0]["shape"]
-    if s is None:
-        return ZoneTest(int(zone_id), frame=one)
-    rings = [[(p["x"], p["y"]) for p in ring] for ring in s["rings"]]
-    return ZoneTest(int(zone_id), rings, (s["xmin"], s["ymin"], s["xmax"], s["ymax"]))
+    return ZoneTest(int(zone_id), bands.drop("zone_id")) if found else None
 
 
 def add_inside(df: DataFrame, zone: ZoneTest | None, name: str = "_inside") -> DataFrame:
@@ -65,18 +79,9 @@ def add_inside(df: DataFrame, zone: ZoneTest | None, name: str = "_inside") -> D
     NULL, NULL for every row when there is no zone."""
     if zone is None:
         return df.withColumn(name, F.lit(None).cast("boolean"))
-    if zone.frame is not None:
-        # One zone row, attached to every report by a broadcast hash join on a constant.
-        z = zone.frame.select(
-            F.lit(0).alias("_zk"),
-            F.col("shape.xmin").alias("_zx0"), F.col("shape.ymin").alias("_zy0"),
-            F.col("shape.xmax").alias("_zx1"), F.col("shape.ymax").alias("_zy1"),
-            edges_expr("shape.rings").alias("_edges"),
-        )
-        joined = df.withColumn("_zk", F.lit(0)).join(F.broadcast(z), "_zk", "left")
-        test = inside_edges("longitude", "latitude", "_edges", "_zx0", "_zy0", "_zx1", "_zy1")
-        return joined.withColumn(name, test).drop("_zk", "_zx0", "_zy0", "_zx1", "_zy1", "_edges")
-    return df.withColumn(name, inside_zone(zone.rings, zone.envelope))
+    known = F.col("longitude").isNotNull() & F.col("latitude").isNotNull()
+    joined = _with_band(df).join(zone.bands, "_band", "left")
+    return joined.withColumn(name, F.when(known, F.coalesce(_inside(), F.lit(False)))).drop("_band", *_ZONE_FIELDS)
 
 
 def with_inside(df: DataFrame, zones: DataFrame, zone_id: int, name: str = "_inside") -> DataFrame:
@@ -95,34 +100,8 @@ def outside_zone(df: DataFrame, zones: DataFrame, zone_id: int = 1) -> DataFrame
 
 def zone_join(df: DataFrame, zones: DataFrame) -> DataFrame:
     """One row per (report, zone containing it): the report's columns plus ``zone_id``."""
-    small = collect_zones(zones)
-    if small is not None:
-        if not small:
-            return df.where(F.lit(False)).withColumn("zone_id", F.lit(None).cast("long"))
-        tags = F.array(*[F.when(inside_zone(r, e), F.lit(int(z))).cast("long") for z, r, e in small])
-        return df.withColumn("zone_id", F.explode(tags)).where(F.col("zone_id").isNotNull())
-    return _grid_zone_join(df, zones)
-
-
-def _cells(lo: Column, hi: Column) -> Column:
-    return F.sequence(F.floor(lo / CELL_DEGREES).cast("long"), F.floor(hi / CELL_DEGREES).cast("long"))
-
-
-def _grid_zone_join(df: DataFrame, zones: DataFrame) -> DataFrame:
-    zone_cells = zones.select(
-        "zone_id",
-        F.col("shape.xmin").alias("_zx0"), F.col("shape.ymin").alias("_zy0"),
-        F.col("shape.xmax").alias("_zx1"), F.col("shape.ymax").alias("_zy1"),
-        edges_expr("shape.rings").alias("_edges"),
-        F.explode(_cells(F.col("shape.xmin"), F.col("shape.xmax"))).alias("_cx"),
-    ).withColumn("_cy", F.explode(_cells(F.col("_zy0"), F.col("_zy1"))))
-    ok = F.col("longitude").isNotNull() & F.col("latitude").isNotNull() & ~F.isnan("longitude") & ~F.isnan("latitude")
-    pts = df.withColumn("_cx", F.when(ok, F.floor(F.col("longitude") / CELL_DEGREES).cast("long"))).withColumn(
-        "_cy", F.when(ok, F.floor(F.col("latitude") / CELL_DEGREES).cast("long"))
-    )
-    joined = pts.join(broadcast_if_small(zone_cells), ["_cx", "_cy"])
-    test = inside_edges("longitude", "latitude", "_edges", "_zx0", "_zy0", "_zx1", "_zy1")
-    return joined.where(test).drop("_cx", "_cy", "_zx0", "_zy0", "_zx1", "_zy1", "_edges")
+    bands, _ = _checked_bands(zones)
+    return _with_band(df).join(bands, "_band").where(_inside()).drop("_band", *_ZONE_FIELDS)
 
 
 def zone_vessel_latest(df: DataFrame, zones: DataFrame) -> DataFrame:

@@ -307,6 +307,29 @@ SELECT s.uuid, s.mmsi, s.datetime, s.longitude, s.latitude FROM position_store s
     "outside_zone": f"""WITH {ZONES}, {STORE_ZONE1}
 SELECT s.uuid, s.mmsi, s.datetime, s.longitude, s.latitude, s.p_start, s.p_end
 FROM position_store s JOIN out1 USING (uuid)""",
+    "partition_skew": """
+WITH v AS (SELECT p_start, p_end, mmsi, count(*) AS n FROM position_store GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY p_start, p_end ORDER BY n DESC, mmsi) AS r,
+             sum(n) OVER (PARTITION BY p_start, p_end) AS total FROM v)
+SELECT p_start, p_end, CAST(total AS BIGINT) AS rows, mmsi AS top_mmsi, n AS top_rows, n / total AS share
+FROM r WHERE r = 1""",
+    "vessel_gap_report": """
+WITH p AS (
+  SELECT mmsi, lag(datetime) OVER w AS gap_start, datetime AS gap_end,
+         lag(longitude) OVER w AS start_longitude, lag(latitude) OVER w AS start_latitude, longitude, latitude
+  FROM position_store WINDOW w AS (PARTITION BY mmsi ORDER BY datetime, longitude, latitude))
+SELECT mmsi, gap_start, gap_end, epoch(gap_end - gap_start) AS gap_seconds, start_longitude, start_latitude,
+       longitude AS end_longitude, latitude AS end_latitude
+FROM p WHERE gap_end - gap_start > INTERVAL 1 HOUR""",
+    "zone_dwell_time": f"""WITH {ZONES}, {_inside("position_store", "uuid")},
+p AS (SELECT mmsi, uuid, datetime, lead(uuid) OVER w AS next_uuid, lead(datetime) OVER w AS next_datetime
+      FROM position_store WINDOW w AS (PARTITION BY mmsi ORDER BY datetime, longitude, latitude)),
+stays AS (SELECT p.mmsi, a.zone_id, p.datetime AS a, p.next_datetime AS b
+          FROM p JOIN inside a ON a.uuid = p.uuid JOIN inside b ON b.uuid = p.next_uuid AND b.zone_id = a.zone_id),
+days AS (SELECT *, unnest(generate_series(date_trunc('day', a), date_trunc('day', b), INTERVAL 1 DAY)) AS d FROM stays)
+SELECT mmsi, zone_id, CAST(d AS DATE) AS day,
+       sum(date_diff('microsecond', greatest(a, d), least(b, d + INTERVAL 1 DAY))) / 1e6 AS seconds
+FROM days GROUP BY ALL HAVING seconds > 0""",
     "zone_join": f"""WITH {ZONES}, {_inside("position_store", "uuid")}
 SELECT s.uuid, s.mmsi, s.datetime, i.zone_id FROM position_store s JOIN inside i USING (uuid)""",
     "zone_vessel_latest": f"""WITH {ZONES}, {_inside("position_store", "uuid")},

@@ -29,6 +29,7 @@ from tidemark.operators import lifecycle as L
 from tidemark.operators import lookup as K
 from tidemark.operators import profile as P
 from tidemark.operators import spatial as S
+from tidemark.operators import tracks as T
 from tidemark.plans import jobs
 from tidemark.schema import STORED_COLUMNS
 from tidemark.session import use_utc, work_dir
@@ -316,6 +317,25 @@ def approx_vessels_per_partition(spark, folder):
     return P.approx_vessels_per_partition(store(spark, folder))
 
 
+def partition_skew(spark, folder):
+    return P.partition_skew(store(spark, folder))
+
+
+# -- movement -------------------------------------------------------------------------
+
+
+def vessel_gap_report(spark, folder):
+    return T.vessel_gap_report(store(spark, folder))
+
+
+def track_jumps(spark, folder):
+    return T.track_jumps(store(spark, folder))
+
+
+def zone_dwell_time(spark, folder):
+    return T.zone_dwell_time(store(spark, folder), zones(spark, folder))
+
+
 def spatial_order(spark, folder):
     """Stored rows in storage order: partition, then Z-order of the position."""
     s = store(spark, folder).withColumn("z_order", z_order(F.col("longitude"), F.col("latitude")))
@@ -513,13 +533,10 @@ def _drain_append(spark, job, view, label):
 
 
 def stream_zone_filter(spark, folder, zone_id: int = DEFAULT_CLEAN_ZONE):
-    from tidemark.sources.zones import zone_polygon
     from tidemark.streaming import ingest as ST
 
     job = _drained_ingest(spark, folder)
-    zone = zone_polygon(zones(spark, folder), zone_id)
-    view = job.accepted_stream()
-    view = ST.zone_filter(view, zone) if zone else view.where(F.lit(False)).select("mmsi", "datetime", "longitude", "latitude")
+    view = ST.zone_filter(job.accepted_stream(), zones(spark, folder), zone_id)
     return _drain_append(spark, job, view, "zone_filter")
 
 

@@ -95,45 +95,6 @@ def zone_rejects(zones: DataFrame) -> DataFrame:
     return parse_zones(zones).where(F.col("reason").isNotNull()).select("zone_id", "reason")
 
 
-# Zones are tiny reference data; above these sizes the spatial operators switch from
-# expressions compiled per zone to a grid-indexed join.
-MAX_LITERAL_ZONES = 64
-MAX_LITERAL_VERTICES = 4096
-
-
-def collect_zones(zones: DataFrame, max_zones: int = MAX_LITERAL_ZONES, max_vertices: int = MAX_LITERAL_VERTICES):
-    """Bring loaded zones to the driver when they are provably small, else None.
-
-    The size is checked with a count first, so a large zone table is never collected.
-    Returns a list of (zone_id, rings, envelope).
-    """
-    sized = zones.select(
-        "zone_id",
-        F.aggregate(F.col("shape.rings"), F.lit(0), lambda acc, r: acc + F.size(r)).alias("n"),
-    )
-    stats = sized.agg(F.count("*").alias("zones"), F.sum("n").alias("vertices")).first()
-    if stats["zones"] > max_zones or (stats["vertices"] or 0) > max_vertices:
-        return None
-    out = []
-    for row in zones.orderBy("zone_id").collect():
-        s = row["shape"]
-        rings = [[(p["x"], p["y"]) for p in ring] for ring in s["rings"]]
-        out.append((row["zone_id"], rings, (s["xmin"], s["ymin"], s["xmax"], s["ymax"])))
-    return out
-
-
-def zone_polygon(zones: DataFrame, zone_id: int):
-    """The (rings, envelope) of one loaded zone, or None when unknown or invalid."""
-    rows = zones.where(F.col("zone_id") == F.lit(zone_id)).limit(2).collect()
-    if not rows:
-        return None
-    if len(rows) > 1:
-        raise ValueError(f"zone {zone_id} is defined more than once")
-    s = rows[0]["shape"]
-    rings = [[(p["x"], p["y"]) for p in ring] for ring in s["rings"]]
-    return rings, (s["xmin"], s["ymin"], s["xmax"], s["ymax"])
-
-
 def read_zones(spark, path: str) -> DataFrame:
     return spark.read.parquet(path).select(
         F.col("zone_id").cast("long"), F.col("ewkt").cast("string"), F.col("note").cast("string")
