@@ -7,9 +7,12 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from tidemark.operators.ingest import touched_partitions
 from tidemark.operators.lookup import number_rows
 from tidemark.plans import jobs
+from tidemark.sources.feed import read_feed
 from tidemark.sources.store import PositionTable, read_store
+from tidemark.streaming.ingest import StreamIngest
 
 
 @pytest.fixture(scope="module")
@@ -53,6 +56,32 @@ def test_only_the_folders_of_chosen_partitions_are_read(spark, scratch, two_part
     assert table.read([(dt.datetime(1990, 1, 1), dt.datetime(1990, 1, 2))]).count() == 0
 
 
+def test_one_old_report_opens_its_own_partition_only(spark, data_dir):
+    parts = read_store(spark, f"{data_dir}/sf0.001/position_store.parquet").select("p_start", "p_end").distinct()
+    bounds = sorted(tuple(r) for r in parts.collect())
+    minute = dt.timedelta(minutes=1)
+    times = [(bounds[0][0] + minute,), (bounds[-1][0] + minute,), (dt.datetime(1990, 1, 1),), (None,)]
+    batch = spark.createDataFrame(times, "datetime timestamp_ntz")
+    assert sorted(touched_partitions(batch, parts)) == [bounds[0], bounds[-1]]
+
+
+def test_a_stream_batch_stopped_while_publishing_is_published_once(spark, scratch, data_dir, two_partitions):
+    rows, _ = two_partitions
+    feed = read_feed(spark, f"{data_dir}/sf0.001/feed_reports.parquet")
+    job = StreamIngest(PositionTable.create(spark, f"{scratch}/table", rows), f"{scratch}/stream")
+    before, rename = job.table.read().count(), job.fs.rename
+    job.fs.rename = lambda source, target: False
+    with pytest.raises(OSError):
+        job.process(feed, 0)
+    assert not job.fs.exists(f"{job.accepted_log}/batch_id=0")
+    job.fs.rename = rename
+    job.process(feed, 0)
+    files = set(job.accepted().inputFiles())
+    job.process(feed, 0)
+    assert set(job.accepted().inputFiles()) == files
+    assert job.table.read().count() == before + job.accepted().count() > before
+
+
 def test_rows_are_numbered_without_gaps_over_many_tasks(spark):
     wide = spark.range(600_000).select(F.xxhash64("id").alias("place"), F.sha2(F.col("id").cast("string"), 512).alias("load"), "id")
     spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "4m")

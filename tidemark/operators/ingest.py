@@ -152,6 +152,15 @@ def partition_index(partitions: DataFrame):
     return index, small
 
 
+def touched_partitions(rows: DataFrame, partitions: DataFrame, time_col: str = "datetime") -> list:
+    """Bounds of the existing partitions that share an hour with some row. One very old row
+    adds its own partition, not all the history since."""
+    index, small = partition_index(partitions)
+    hours = rows.select(hour_start(F.col(time_col)).alias("_bucket")).distinct()
+    met = hours.join(F.broadcast(index) if small else index, "_bucket").select(F.explode("_cands").alias("c"))
+    return [(r["p_start"], r["p_end"]) for r in met.select("c.p_start", "c.p_end").distinct().collect()]
+
+
 def route(rows: DataFrame, partitions: DataFrame, time_col: str = "datetime") -> DataFrame:
     """Adds ``p_start, p_end, existing``: the existing partition covering the row's time
     (widest, then earliest, if several) or else the UTC hour holding it."""

@@ -17,10 +17,11 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import lifecycle as L
 from tidemark.operators.corrections import correction_report, report_corrections, unmatched_fixes
-from tidemark.operators.ingest import accepted_rows, classify, ingest_report, rejected
+from tidemark.operators.ingest import accepted_rows, classify, ingest_report, rejected, touched_partitions
 from tidemark.operators.profile import partition_rows
 from tidemark.operators.spatial import ZoneTest, add_inside
 from tidemark.session import materialize
+from tidemark.sources.feed import conform
 from tidemark.sources.store import PositionTable
 
 
@@ -48,7 +49,8 @@ def ingest(
     """
     table.recover()
     partitions = table.partitions_df()
-    judged = materialize(classify(feed, table.read(), as_of))
+    known = table.read(touched_partitions(conform(feed), partitions))
+    judged = materialize(classify(feed, known, as_of))
     rejects = rejected(judged)
     if strict:
         n_rejected = rejects.count()

@@ -167,8 +167,12 @@ def ingest_report(spark, folder):
 
 
 def strict_ingest(spark, folder):
-    """Strict ingest into a copy of the table: (rejected, written)."""
+    """Strict ingest: (rejected, written). The stored rows are copied into a table only if
+    the batch is clean."""
     f, s = feed(spark, folder), store(spark, folder)
+    refused_rows = I.rejected(I.classify(f, s, feed_clock(f))).count()
+    if refused_rows:
+        return spark.createDataFrame([(refused_rows, 0)], "rejected long, written long")
     table = work_table(spark, s, "strict")
     try:
         rows, _, _ = jobs.ingest(table, f, feed_clock(f), strict=True)
