@@ -1,7 +1,7 @@
 """Named queries over a folder of tables, each a function of (spark, folder).
 
 The folder holds ``feed_reports``, ``position_store``, ``report_fixes`` and
-``zone_shapes`` as Parquet. Parameters not given take defaults derived from the data,
+``zone_shapes`` as Parquet; the store may be a partitioned table. Parameters not given take defaults derived from the data,
 so a query means the same thing at any scale:
 
 - the store's clock is five minutes past the end of its newest partition (the first
@@ -34,7 +34,7 @@ from tidemark.plans import jobs
 from tidemark.schema import STORED_COLUMNS
 from tidemark.session import use_utc, work_dir
 from tidemark.sources.feed import conform, read_feed, read_fixes
-from tidemark.sources.store import PositionTable, read_store
+from tidemark.sources.store import PositionTable, bound, read_store
 from tidemark.sources.zones import read_zones, zone_rejects as _zone_rejects, zones_load as _zones_load
 
 # Default query parameters that do not come from the data.
@@ -153,11 +153,11 @@ def report_rejects(spark, folder):
 
 
 def report_ingest(spark, folder):
-    """Ingest the feed into a copy of the stored table; the rows it appended."""
-    f, s = feed(spark, folder), store(spark, folder)
-    table = work_table(spark, s, "ingest")
-    rows, _, _ = jobs.ingest(table, f, feed_clock(f), quarantine=f"{table.root}/_quarantine")
-    return rows
+    """Ingest the feed on top of the stored reports; the rows it added, read back."""
+    f = feed(spark, folder)
+    table = PositionTable(spark, work_dir(spark, "ingest"))
+    jobs.ingest(table, f, feed_clock(f), quarantine=f"{table.root}/_quarantine", base=store(spark, folder))
+    return table.read()
 
 
 def ingest_report(spark, folder):
@@ -167,15 +167,11 @@ def ingest_report(spark, folder):
 
 
 def strict_ingest(spark, folder):
-    """Strict ingest: (rejected, written). The stored rows are copied into a table only if
-    the batch is clean."""
-    f, s = feed(spark, folder), store(spark, folder)
-    refused_rows = I.rejected(I.classify(f, s, feed_clock(f))).count()
-    if refused_rows:
-        return spark.createDataFrame([(refused_rows, 0)], "rejected long, written long")
-    table = work_table(spark, s, "strict")
+    """Strict ingest on top of the stored reports: (rejected, written)."""
+    f = feed(spark, folder)
+    table = PositionTable(spark, work_dir(spark, "strict"))
     try:
-        rows, _, _ = jobs.ingest(table, f, feed_clock(f), strict=True)
+        rows, _, _ = jobs.ingest(table, f, feed_clock(f), strict=True, base=store(spark, folder))
         result = (0, rows.count())
     except jobs.IngestRefused as refused:
         result = (refused.rejected_rows, 0)
@@ -301,7 +297,7 @@ def approx_vessels_per_zone_day(spark, folder):
 def partition_inventory(spark, folder):
     use_utc(spark)
     raw = spark.read.parquet(f"{folder}/position_store.parquet")
-    files = P.file_stats_of_scan(raw.select("p_start", "p_end", "_metadata"))
+    files = P.file_stats_of_scan(raw.select(bound(raw, "p_start"), bound(raw, "p_end"), "_metadata"))
     return P.partition_inventory(store(spark, folder), files)
 
 
@@ -502,20 +498,19 @@ def stream_rejects(spark, folder):
     return _drained_ingest(spark, folder).rejects()
 
 
-def _drain_complete(spark, job, view, label):
-    from tidemark.streaming.ingest import run_to_end, start_complete
+def _drain_view(view, key, root, label):
+    from tidemark.streaming.ingest import read_view, run_to_end, start_view
 
-    out = f"{job.root}/{label}"
-    run_to_end(start_complete(view, out, f"{job.root}/checkpoint_{label}"))
-    return spark.read.parquet(out)
+    run_to_end(start_view(view, f"{root}/{label}", f"{root}/checkpoint_{label}"))
+    return read_view(view, key, f"{root}/{label}")
 
 
 def stream_partition_counts(spark, folder):
     from tidemark.streaming import ingest as ST
 
     job = _drained_ingest(spark, folder)
-    reports = _drain_complete(spark, job, ST.hourly_reports(job.accepted_stream()), "hourly_reports")
-    vessels = _drain_complete(spark, job, ST.hourly_vessels(job.accepted_stream()), "hourly_vessels")
+    reports = _drain_view(ST.hourly_reports(job.accepted_stream()), "p_start", job.root, "hourly_reports")
+    vessels = _drain_view(ST.hourly_vessels(job.accepted_stream()), "p_start", job.root, "hourly_vessels")
     return reports.join(vessels, "p_start").select(
         "p_start", (F.col("p_start") + F.expr("INTERVAL 1 HOUR")).alias("p_end"), "reports", "vessels"
     )
@@ -525,7 +520,7 @@ def stream_latest_per_vessel(spark, folder):
     from tidemark.streaming import ingest as ST
 
     job = _drained_ingest(spark, folder)
-    return _drain_complete(spark, job, ST.latest_per_vessel(job.accepted_stream()), "latest")
+    return _drain_view(ST.latest_per_vessel(job.accepted_stream()), "mmsi", job.root, "latest")
 
 
 def _drain_append(spark, job, view, label):
@@ -555,10 +550,8 @@ def stream_approx_vessels_per_hour(spark, folder):
     from tidemark.streaming import ingest as ST
 
     use_utc(spark)
-    root = work_dir(spark, "approx")
     stream = ST.read_feed_stream(spark, f"{folder}/feed_reports.parquet")
-    ST.run_to_end(ST.start_complete(ST.approx_vessels_per_hour(stream), f"{root}/out", f"{root}/checkpoint"))
-    return spark.read.parquet(f"{root}/out")
+    return _drain_view(ST.approx_vessels_per_hour(stream), "p_start", work_dir(spark, "approx"), "vessels")
 
 
 def stream_dedup(spark, folder):
