@@ -33,8 +33,6 @@ from tidemark.operators.spatial import ZoneTest, add_inside, resolve_zone, with_
 from tidemark.schema import TABLE_COLUMNS
 from tidemark.session import broadcast_if_small
 
-MAX_PARTITIONS = 2_000_000
-
 Bounds = tuple[dt.datetime, dt.datetime]
 
 
@@ -192,12 +190,9 @@ def plan_passes(partitions: list[Bounds], runs: list[dt.datetime], settings: Set
 
 
 def partition_list(df: DataFrame) -> list[Bounds]:
-    """Distinct partition bounds of a DataFrame (a two-column aggregate), size checked."""
-    parts = df.select("p_start", "p_end").distinct()
-    rows = parts.limit(MAX_PARTITIONS + 1).collect()
-    if len(rows) > MAX_PARTITIONS:
-        raise ValueError("too many partitions to plan maintenance on the driver")
-    return [(r["p_start"], r["p_end"]) for r in rows]
+    """Distinct partition bounds of a DataFrame: a row per partition, as in the listing of
+    folders that Spark keeps for a partitioned table."""
+    return [(r["p_start"], r["p_end"]) for r in df.select("p_start", "p_end").distinct().collect()]
 
 
 def apply_plan(df: DataFrame, plan: Plan, zone: ZoneTest | None) -> DataFrame:
@@ -309,7 +304,7 @@ def maintenance_report(before: DataFrame, after: DataFrame, plan: Plan, emptied:
         "p_start", "p_end", "expired",
         (F.col("n_start").isNotNull() & ((F.col("n_start") != F.col("p_start")) | (F.col("n_end") != F.col("p_end")))).alias("moved"),
     )
-    both = b.join(a, ["p_start", "p_end"], "full").join(F.broadcast(fate), ["p_start", "p_end"], "left")
+    both = b.join(a, ["p_start", "p_end"], "full").join(broadcast_if_small(fate), ["p_start", "p_end"], "left")
     rb = F.coalesce(F.col("rows_before"), F.lit(0)).cast("long")
     ra = F.coalesce(F.col("rows_after"), F.lit(0)).cast("long")
     status = (

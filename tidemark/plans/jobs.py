@@ -39,9 +39,13 @@ def ingest(
     as_of: dt.datetime | None = None,
     strict: bool = False,
     quarantine: str | None = None,
+    base: DataFrame | None = None,
 ):
     """Validate ``feed`` against the table, append accepted rows, quarantine the rest.
 
+    ``base`` holds stored reports that are kept elsewhere and only read: the batch is judged
+    as if they were in the table, and filed under their partitions.
+
     Returns (accepted rows, rejected rows, per-partition report). The judged batch is
     materialized once, so generated uuids are fixed; everything after it is
     deterministic. Keys already in the table win, so a rerun after a stop appends
@@ -49,7 +53,11 @@ def ingest(
     """
     table.recover()
     partitions = table.partitions_df()
+    if base is not None:
+        partitions = materialize(partitions.unionByName(base.select("p_start", "p_end")).distinct())
     known = table.read(touched_partitions(conform(feed), partitions))
+    if base is not None:
+        known = known.unionByName(base)
     judged = materialize(classify(feed, known, as_of))
     rejects = rejected(judged)
     if strict:

@@ -5,16 +5,17 @@ Layout: ``<root>/p_start=<key>/p_end=<key>/part-*.parquet`` where a key is the l
 live in one dataset; a time filter turned into a bounds predicate prunes folders.
 
 Jobs change the table only by whole partitions: append new files, replace a
-partition's files (dynamic partition overwrite from a materialized result) or remove
-a partition's folder. Folders whose names start with ``_`` (staging, archive of a
-run) are invisible to readers.
+partition's files (from a materialized result) or retire a partition. Folders whose
+names start with ``_`` are invisible to readers. Retired partitions move to ``_retired``;
+the table never deletes stored reports, so a wrong job can be undone. Whoever runs the
+table empties that folder when the copies are no longer wanted.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -27,16 +28,25 @@ _FOLDER_SCHEMA = T.StructType(
 )
 
 
+def bound(df: DataFrame, name: str) -> Column:
+    """A partition bound as a time: stored as one, or as the key in the folder names of a
+    partitioned table. Filters on it choose the folders that are read."""
+    key = isinstance(df.schema[name].dataType, T.LongType)
+    return (from_partition_key(F.col(name)) if key else F.col(name).try_cast("timestamp_ntz")).alias(name)
+
+
 def read_store(spark: SparkSession, path: str) -> DataFrame:
-    """A stored-table snapshot kept as plain Parquet with ``p_start``/``p_end`` columns."""
+    """The stored reports at ``path``: a partitioned table, or a snapshot kept as plain
+    Parquet with ``p_start``/``p_end`` columns."""
     df = spark.read.parquet(path)
     present = set(df.columns)
-    return df.select(
-        *[
-            (F.col(f.name).try_cast(f.dataType) if f.name in present else F.lit(None).cast(f.dataType)).alias(f.name)
-            for f in TABLE_SCHEMA.fields
-        ]
-    )
+
+    def column(f: T.StructField) -> Column:
+        if f.name not in present:
+            return F.lit(None).cast(f.dataType).alias(f.name)
+        return bound(df, f.name) if f.name in ("p_start", "p_end") else F.col(f.name).try_cast(f.dataType).alias(f.name)
+
+    return df.select(*[column(f) for f in TABLE_SCHEMA.fields])
 
 
 def _bounds_of(folder: str):
@@ -144,61 +154,56 @@ class PositionTable:
         """Replace the partitions present in ``df`` with its rows; others are untouched.
 
         ``df`` may read this table: it is written in full to a hidden staging folder
-        first, then each written partition folder is swapped in (the old one moved
-        aside and removed once all are in place). A swap is announced before it begins,
-        so that :meth:`recover` can finish it. Returns the bounds written.
+        first, then each written partition folder is swapped in and the old one retired.
+        A swap is announced before it begins, so that :meth:`recover` can finish it.
+        Returns the bounds written.
         """
         run = Storage.new_run_id()
-        staging, trash, mark = (f"{self.root}/{d}/{run}" for d in ("_staging", "_replaced", "_swaps"))
-        self._writer(df, spatial).mode("overwrite").parquet(staging)
+        staging, mark = f"{self.root}/_staging/{run}", f"{self.root}/_swaps/{run}"
+        self._writer(df, spatial).parquet(staging)
         self.fs.mkdirs(mark)
         written = self._swap(run)
-        for d in (mark, staging, trash):
-            self.fs.delete(d)
-        for d in ("_staging", "_replaced", "_swaps"):
-            if not self.fs.list_dirs(f"{self.root}/{d}"):
-                self.fs.delete(f"{self.root}/{d}")
+        for made_here in (mark, staging):
+            self.fs.delete(made_here)
         return written
 
     def recover(self) -> None:
         """Finish the swaps of jobs that were stopped. Every job that changes the table
-        calls this first; only one may run at a time. What the finished swaps replaced
-        stays in the hidden folder ``_replaced``."""
+        calls this first; only one may run at a time."""
         for run in self.fs.list_dirs(f"{self.root}/_swaps"):
             self._swap(run)
-            self._move(f"{self.root}/_swaps/{run}", f"{self.root}/_replaced/{run}/_finished")
+            self._move(f"{self.root}/_swaps/{run}", f"{self.root}/_retired/{run}/_finished")
 
     def _move(self, source: str, target: str) -> None:
         if not self.fs.rename(source, target):
             raise OSError(f"could not move {source} to {target}")
 
+    def _retire(self, b, run: str) -> None:
+        folder = self.path_of(*b)
+        self._move(folder, f"{self.root}/_retired/{run}/{folder[len(self.root) + 1:]}")
+
     def _swap(self, run: str) -> set:
         """Put the staged folders that are left in place of the table's own. A staged folder
         goes last, so that whatever stands at its target before is still the old one."""
-        staging, trash = f"{self.root}/_staging/{run}", f"{self.root}/_replaced/{run}"
         written = set()
-        for folder, is_dir, _ in self.fs.glob(f"{staging}/p_start=*/p_end=*"):
+        for folder, is_dir, _ in self.fs.glob(f"{self.root}/_staging/{run}/p_start=*/p_end=*"):
             b = _bounds_of(folder) if is_dir else None
             if b is None:
                 continue
             target = self.path_of(*b)
             if self.fs.exists(target):
-                self._move(target, f"{trash}/{target[len(self.root) + 1:]}")
+                self._retire(b, run)
             self._move(folder, target)
             written.add(b)
         return written
 
     def drop(self, bounds) -> int:
-        """Remove whole partitions by their bounds; returns how many folders went."""
-        n = 0
-        paths = self.partition_paths()
-        for b in bounds:
-            path = paths.get(tuple(b))
-            if path is not None:
-                self.fs.delete(path)
-                n += 1
-        self._prune_empty_parents()
-        return n
+        """Retire whole partitions by their bounds; returns how many went."""
+        run, stored = Storage.new_run_id(), self.partition_paths()
+        gone = [tuple(b) for b in bounds if tuple(b) in stored]
+        for b in gone:
+            self._retire(b, run)
+        return len(gone)
 
     def archive(self, bounds, archive_root: str) -> None:
         """Move whole partitions, files unchanged, into another table's layout."""
@@ -211,17 +216,9 @@ class PositionTable:
             target = dest.path_of(*b)
             if dest.fs.exists(target):
                 for name, _ in self.fs.files(path):
-                    self.fs.rename(f"{path}/{name}", f"{target}/{name}")
-                self.fs.delete(path)
+                    self._move(f"{path}/{name}", f"{target}/{name}")
             else:
-                self.fs.rename(path, target)
-        self._prune_empty_parents()
-
-    def _prune_empty_parents(self) -> None:
-        parents = {p.rstrip("/") for p, is_dir, _ in self.fs.glob(f"{self.root}/p_start=*") if is_dir}
-        used = {p.rsplit("/", 1)[0] for p, _, _ in self.fs.glob(f"{self.root}/p_start=*/*")}
-        for p in parents - used:
-            self.fs.delete(p)
+                self._move(path, target)
 
     @classmethod
     def create(cls, spark: SparkSession, root: str, rows: DataFrame, spatial: bool = False) -> "PositionTable":
