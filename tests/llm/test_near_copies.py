@@ -58,6 +58,20 @@ def test_groups_equal_those_of_all_pairs(spark, width, percent, blocks):
     assert sorted((r.id, r.n_shingles, r.component_id) for r in got) == smallest_reachable(rows, width, percent)
 
 
+@pytest.mark.parametrize("width, percent", [(3, 85), (5, 80)])
+def test_short_texts_meet_their_longer_copies(spark, width, percent):
+    """Made-up texts of 7 to 100 shingles, each with a copy that has as many words more as still link."""
+    draw = random.Random(percent)
+    rows = []
+    for size in [7, 10, 20, 35, 50, 70, 100] * 30:
+        words = [f"w{draw.randrange(10**9)}" for _ in range(size + width - 1)]
+        added = size * (100 - percent) // 100
+        rows += [(len(rows), " ".join(words[: len(words) - added])), (len(rows) + 1, " ".join(words))]
+    docs = spark.createDataFrame([(*r, "x", "y", 1) for r in rows], SCHEMA)
+    got = near_groups(docs, width, percent).collect()
+    assert sorted((r.id, r.n_shingles, r.component_id) for r in got) == smallest_reachable(rows, width, percent)
+
+
 def test_one_of_each_group_stays_with_all_columns(spark):
     rows = [(3, "the same few words stand here"), (1, "The same few words stand here"), (2, "others"), (5, None), (6, ""), (None, "others")]
     docs = spark.createDataFrame([(*r, "x", "y", 1) for r in rows], SCHEMA)

@@ -34,9 +34,8 @@ def band_width(percent: int, registers: int = REGISTERS) -> int:
 
 
 def band_keys(registers: np.ndarray, width: int) -> np.ndarray:
-    """A hash of each band of each row of registers. A band's registers lie far apart, as
-    neighbours hold the same borrowed value in small sets."""
-    bands = registers.reshape(len(registers), width, registers.shape[1] // width).swapaxes(1, 2).astype(np.uint64)
+    """A hash of each band of each row of registers."""
+    bands = registers.reshape(len(registers), registers.shape[1] // width, width).astype(np.uint64)
     keys = np.broadcast_to(np.arange(1, bands.shape[1] + 1, dtype=np.uint64), bands.shape[:2])
     for k in range(width):
         keys = mix(keys * np.uint64(31) + bands[:, :, k])

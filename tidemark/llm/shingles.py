@@ -7,6 +7,8 @@ that follow them, in 16 bits.
 
 from __future__ import annotations
 
+import functools
+
 import numpy as np
 
 REGISTERS = 192
@@ -64,22 +66,32 @@ def shingle_sets(texts: list[str], width: int) -> list[np.ndarray]:
     return out
 
 
+@functools.cache
+def _lenders(registers: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each register (row) the buckets in the order it asks them: its own, then all others
+    in a fixed pseudo-random order. And for each bucket (row) its place in every such order."""
+    asked = mix(_numbers(1 << 42, registers * registers)).reshape(registers, registers)
+    np.fill_diagonal(asked, 0)
+    order = np.argsort(asked, axis=1)
+    return order, np.ascontiguousarray(np.argsort(order, axis=1).T.astype(np.uint16))
+
+
 def sketches(sets: list[np.ndarray], registers: int = REGISTERS) -> np.ndarray:
-    """A row of registers for each set. An empty bucket borrows from the next one that is
-    not, marked by the distance, so that small sets can be compared as well."""
+    """A row of registers for each set, so that small sets can be compared as well: the
+    register of an empty bucket borrows from the first full one in an order of its own.
+    Registers thus borrow independently, and a differing shingle spoils only its share of them."""
     least = np.full((len(sets), registers), np.iinfo(np.uint64).max)
-    for row, s in zip(least, sets):
+    source = np.tile(np.arange(registers), (len(sets), 1))
+    order, place = _lenders(registers)
+    for row, lender, s in zip(least, source, sets):
         # sorted hashes: written backwards, the smallest of each bucket stays
         row[((s & np.uint64(0xFFFFF)) % np.uint64(registers)).astype(np.int64)[::-1]] = s[::-1]
-    full = least != np.iinfo(np.uint64).max
+        full = np.flatnonzero(row != np.iinfo(np.uint64).max)
+        if 0 < len(full) < registers:
+            lender[:] = order[np.arange(registers), place[full].min(axis=0)]
     share, power = np.frexp((least >> np.uint64(11)).astype(float))
     out = ((53 - power) << MANTISSA | ((2 * share - 1) * (1 << MANTISSA)).astype(np.int64).clip(0)).astype(np.uint16)
-    twice = np.concatenate([full, full], 1)
-    spots = np.where(twice, np.arange(2 * registers), 4 * registers)
-    following = np.minimum.accumulate(spots[:, ::-1], 1)[:, ::-1][:, :registers]
-    distance = np.where(following < 2 * registers, following - np.arange(registers), 0)
-    borrowed = np.take_along_axis(out, following % registers, 1)
-    return borrowed ^ (distance * 40503).astype(np.uint16)
+    return np.take_along_axis(out, source, 1)
 
 
 def chance_match(size: np.ndarray, registers: int = REGISTERS) -> np.ndarray:
