@@ -7,6 +7,7 @@ import re
 
 import pytest
 
+from tidemark.llm import near_copies
 from tidemark.llm.components import components
 from tidemark.llm.near_copies import near_groups, without_near_copies
 
@@ -72,6 +73,26 @@ def test_short_texts_meet_their_longer_copies(spark, width, percent):
     assert sorted((r.id, r.n_shingles, r.component_id) for r in got) == smallest_reachable(rows, width, percent)
 
 
+def test_pages_of_one_template_meet_in_bounded_blocks(spark, monkeypatch):
+    """Made-up pages that share over half of their text without being copies, and a few that are."""
+    draw = random.Random(11)
+    template = [f"t{k}" for k in range(70)]
+    pages = [template + [f"w{draw.randrange(10**9)}" for _ in range(40)] for _ in range(400)]
+    pages += [[*page, "more"] for page in pages[::20]]
+    rows = [(k, " ".join(page)) for k, page in enumerate(pages)]
+    largest, links = [], near_copies._links
+
+    def watched(body, members, *rest):
+        largest.append(max(r["count"] for r in members.groupBy("place", "bin", "clump").count().collect()))
+        return links(body, members, *rest)
+
+    monkeypatch.setattr(near_copies, "_links", watched)
+    docs = spark.createDataFrame([(*r, "x", "y", 1) for r in rows], SCHEMA)
+    got = near_groups(docs, 3, 85, block_docs=40).collect()
+    assert sorted((r.id, r.n_shingles, r.component_id) for r in got) == smallest_reachable(rows, 3, 85)
+    assert len(largest) == 3 and max(largest) < 80
+
+
 def test_one_of_each_group_stays_with_all_columns(spark):
     rows = [(3, "the same few words stand here"), (1, "The same few words stand here"), (2, "others"), (5, None), (6, ""), (None, "others")]
     docs = spark.createDataFrame([(*r, "x", "y", 1) for r in rows], SCHEMA)

@@ -4,7 +4,8 @@ Documents with equal shingle sets form a class. Bands of the compressed register
 class are hashed into buckets, and classes that share buckets, directly or through others,
 form a clump. Each clump's texts meet once: the sketches' similarity, corrected for chance
 collisions, picks the pairs whose full sets are compared. Clumps too large for a task are
-compared in blocks.
+cut into blocks, which ties their large groups; what is left meets by sketches, bucket by
+bucket in blocks, and only texts with a likely partner are compared in full.
 """
 
 from __future__ import annotations
@@ -47,13 +48,15 @@ def _outliner(shingle_words: int, band: int):
         for batch in batches:
             for start, part in slices(batch.column("body")):
                 sets = shingle_sets(part, shingle_words)
-                keys = band_keys(sketches(sets), band)
+                held = sketches(sets)
+                keys = band_keys(held, band)
                 cut = batch.slice(start, len(part))
                 yield pa.RecordBatch.from_arrays(
                     [cut.column("id"), cut.column("version"), pa.array([len(s) for s in sets], pa.int64()),
                      pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets], pa.binary()),
-                     pa.ListArray.from_arrays(np.arange(0, keys.size + 1, keys.shape[1], dtype=np.int32), keys.ravel())],
-                    ["id", "version", "n_shingles", "digest", "bands"],
+                     pa.ListArray.from_arrays(np.arange(0, keys.size + 1, keys.shape[1], dtype=np.int32), keys.ravel()),
+                     pa.array([row.tobytes() for row in held], pa.binary())],
+                    ["id", "version", "n_shingles", "digest", "bands", "sketch"],
                 )
 
     return run
@@ -75,26 +78,35 @@ class _Shared:
         return np.bincount(self.owner[places], minlength=len(self.sets))
 
 
+class _Likely:
+    """Picks the sets that one may be linked with: those whose sizes allow it and whose
+    estimated similarity comes within four standard errors of the threshold."""
+
+    def __init__(self, held: np.ndarray, size: np.ndarray, percent: int):
+        self.held, self.size, self.percent = held, size, percent
+        self.chance = chance_match(size, held.shape[1])
+        bound = percent / 100
+        self.floor = bound - 4 * np.sqrt(bound * (1 - bound) / np.minimum(size, held.shape[1]))
+
+    def before(self, k: int, open_: np.ndarray) -> np.ndarray:
+        """Places of the likely partners of set ``k`` among the ``open_`` ones before it."""
+        size = self.size
+        at = np.flatnonzero(open_ & (100 * np.minimum(size[:k], size[k]) >= self.percent * np.maximum(size[:k], size[k])))
+        equal = (self.held[at] == self.held[k]).mean(axis=1)
+        return at[(equal - self.chance[k]) / (1 - self.chance[k]) >= np.minimum(self.floor[at], self.floor[k])]
+
+
 def merges(sets: list[np.ndarray], roots: np.ndarray, asked: np.ndarray, percent: int) -> list[tuple[int, int]]:
     """Pairs of ``roots`` that links join: none twice, none between groups joined before.
 
     Sets are linked if ``percent`` of their union is shared. Only pairs with an ``asked``
-    set count. A pair is compared in full if its estimate comes within four standard
-    errors of the threshold.
+    set count. Likely pairs are compared in full.
     """
-    held = sketches(sets)
     size = np.array([len(s) for s in sets])
-    chance = chance_match(size, held.shape[1])
-    bound = percent / 100
-    floor = bound - 4 * np.sqrt(bound * (1 - bound) / np.minimum(size, held.shape[1]))
+    likely = _Likely(sketches(sets), size, percent)
     group, shared, out = roots.copy(), None, []
     for k in range(1, len(sets)):
-        open_ = (group[:k] != group[k]) & (asked[:k] | asked[k])
-        open_ &= 100 * np.minimum(size[:k], size[k]) >= percent * np.maximum(size[:k], size[k])
-        at = np.flatnonzero(open_)
-        if len(at):
-            equal = (held[at] == held[k]).mean(axis=1)
-            at = at[(equal - chance[k]) / (1 - chance[k]) >= np.minimum(floor[at], floor[k])]
+        at = likely.before(k, (group[:k] != group[k]) & (asked[:k] | asked[k]))
         if not len(at):
             continue
         shared = shared or _Shared(sets)
@@ -106,19 +118,66 @@ def merges(sets: list[np.ndarray], roots: np.ndarray, asked: np.ndarray, percent
     return out
 
 
+def _edges(sorted_: np.ndarray) -> list[int]:
+    """Where runs of equal values start, and the end."""
+    return [*np.flatnonzero(np.r_[True, sorted_[1:] != sorted_[:-1]][: len(sorted_)]), len(sorted_)]
+
+
 def _joiner(shingle_words: int, percent: int):
     def run(table: pa.Table) -> pa.Table:
-        rows = table.select(["clump", "node", "root", "asked"]).to_pandas().drop_duplicates("node").sort_values("clump", kind="stable")
+        rows = table.select(["clump", "node", "root", "asked"]).to_pandas().drop_duplicates(["clump", "node"]).sort_values("clump", kind="stable")
         texts = table.column("body").take(pa.array(rows.index)).chunks
         sets = [s for chunk in texts for _, part in slices(chunk) for s in shingle_sets(part, shingle_words)]
         roots, asked = rows["root"].to_numpy(), rows["asked"].to_numpy(dtype=bool)
-        edges = [*np.flatnonzero(np.diff(rows["clump"].to_numpy(), prepend=-1)), len(rows)]
+        edges = _edges(rows["clump"].to_numpy())
         found = [m for a, b in zip(edges, edges[1:]) for m in merges(sets[a:b], roots[a:b], asked[a:b], percent)]
         return pa.table({"a": pa.array([m[0] for m in found], pa.int64()), "b": pa.array([m[1] for m in found], pa.int64())})
 
     return run
 
 
+def _matcher(percent: int):
+    def run(table: pa.Table) -> pa.Table:
+        rows = table.to_pandas().sort_values("clump", kind="stable")
+        held = np.frombuffer(b"".join(rows["sketch"]), np.uint16).reshape(len(rows), -1)
+        size, roots, asked = rows["n_shingles"].to_numpy(), rows["root"].to_numpy(), rows["asked"].to_numpy(dtype=bool)
+        edges, found = _edges(rows["clump"].to_numpy()), np.zeros(len(rows), bool)
+        for a, b in zip(edges, edges[1:]):
+            likely, group, sent = _Likely(held[a:b], size[a:b], percent), roots[a:b], asked[a:b]
+            for k in range(1, b - a):
+                at = likely.before(k, (group[:k] != group[k]) & (sent[:k] | sent[k]))
+                found[a + at] = True
+                found[a + k] |= len(at) > 0
+        return pa.Table.from_pandas(rows.loc[found, ["clump", "node"]], preserve_index=False)
+
+    return run
+
+
+def _likely_partners(classes: DataFrame, members: DataFrame, percent: int, block_docs: int, block_shingles: int) -> DataFrame:
+    """``clump`` and ``node`` of the members that may be linked with one of another root.
+
+    Members meet if they share a bucket and one is ``asked``. The asked members of a bucket
+    and its others are cut into half blocks, and each new clump has two of these.
+    """
+    rows = members.join(classes.select("node", F.explode("bands").alias("key")), "node").select("key", "node", "root", "asked", "n_shingles")
+    rows = written(rows, "bucket-members")
+
+    def halves(which):
+        return F.ceil(F.greatest(2 * F.count(F.when(which, 1)) / block_docs, 2 * F.sum(F.when(which, F.col("n_shingles"))) / block_shingles))
+
+    cuts = rows.groupBy("key").agg(
+        halves(F.col("asked")).alias("asking"), halves(~F.col("asked")).alias("others"), (F.min("root") < F.max("root")).alias("open")
+    )
+    cuts, _ = small_side(written(cuts.where("open AND asking > 0").drop("open"), "bucket-blocks"))
+    part = F.expr("IF(asked, pmod(xxhash64(node, 3), asking), asking + pmod(xxhash64(node, 3), others))")
+    facing = F.expr("explode(sequence(0L, IF(asked, asking + others, asking) - 1))")
+    met = rows.join(cuts, "key").withColumn("part", part).withColumn("facing", facing).where("part <> facing OR asking + others = 1")
+    met = written(met.select(F.xxhash64("key", F.least("part", "facing"), F.greatest("part", "facing")).alias("clump"), "node", "root", "asked"), "meetings")
+    bins = 1 + met.count() // (16 * BLOCK_DOCS)
+    held = met.join(classes.select("node", "n_shingles", "sketch"), "node")
+    return held.groupBy(F.pmod(F.xxhash64("clump"), F.lit(bins))).applyInArrow(_matcher(percent), "clump long, node long")
+
+
 def _links(body: DataFrame, members: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """Merges among ``members``, whose rows meet by ``place`` and ``bin``."""
     members, _ = small_side(written(members.withColumnsRenamed({"id": "first_id", "version": "first_version"}), "members"))
@@ -165,13 +224,13 @@ def _linked_classes(body: DataFrame, classes: DataFrame, shingle_words: int, per
     # dealt anew, each block has members of all former blocks, which ties their large groups
     again = labelled().withColumns({**dealt(1), "asked": F.lit(True)}).drop("blocks", "n_shingles")
     links = links.unionAll(_links(body, again, shingle_words, percent))
-    # what is outside the largest group of its clump is compared with every block
+    # what is outside the largest group of its clump is compared with all that share a bucket
     now = written(labelled(), "groups")
     counts = now.groupBy("clump", "root").count().groupBy("clump").agg(F.max_by("root", F.struct("count", "root")).alias("main"))
-    now = now.join(small_side(written(counts, "mains"))[0], "clump").withColumns({**dealt(2), "asked": F.col("root") != F.col("main")}).drop("main")
-    own = now.drop("blocks", "n_shingles")
-    sent = now.where("asked").withColumn("other", F.explode(F.expr("sequence(0L, blocks - 1)"))).where("other <> bin")
-    rest = own.unionByName(sent.withColumn("bin", F.col("other")).drop("other", "blocks", "n_shingles"))
+    now = now.join(small_side(written(counts, "mains"))[0], "clump").withColumn("asked", F.col("root") != F.col("main")).drop("clump", "blocks", "main")
+    met = written(_likely_partners(classes, now, percent, block_docs, block_shingles).join(now, "node"), "partners")
+    bins = 1 + 4 * met.agg(F.coalesce(F.sum("n_shingles"), F.lit(0))).first()[0] // block_shingles
+    rest = met.drop("n_shingles").withColumns({"place": F.lit(-1), "bin": F.pmod(F.xxhash64("clump"), F.lit(bins))})
     return components(links.unionAll(_links(body, rest, shingle_words, percent)))
 
 
@@ -191,15 +250,15 @@ def near_groups(
     kind = body.schema["id"].dataType.simpleString()
     outlines = written(
         body.mapInArrow(
-            _outliner(shingle_words, band_width(percent)), f"id {kind}, version long, n_shingles long, digest binary, bands array<long>"
+            _outliner(shingle_words, band_width(percent)), f"id {kind}, version long, n_shingles long, digest binary, bands array<long>, sketch binary"
         ),
         "outlines",
     )
     of_class = outlines.where("n_shingles > 0").groupBy("digest").agg(
-        F.min(F.struct(F.col("id").isNull(), "id", "version")).alias("first"), F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands"), F.count("*").alias("rows")
+        F.min(F.struct(F.col("id").isNull(), "id", "version")).alias("first"), F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch"), F.count("*").alias("rows")
     )
     classes = written(
-        of_class.select("digest", "first.id", "first.version", "n_shingles", "bands", "rows", F.monotonically_increasing_id().alias("node")), "classes"
+        of_class.select("digest", "first.id", "first.version", "n_shingles", "bands", "sketch", "rows", F.monotonically_increasing_id().alias("node")), "classes"
     )
     tied = written(_linked_classes(body, classes, shingle_words, percent, block_docs, block_shingles), "tied")
     tied, _ = small_side(tied)
