@@ -21,7 +21,7 @@ def corpus(seed=1, sites=40):
     for line, spread in lines.items():
         for site in draw.sample(range(sites), spread):
             own = f"a line of its own {draw.random()}"
-            rows.append((len(rows), "\n".join(draw.sample([f"  {line} ", own, "short", line], 4)), f"s{site}"))
+            rows.append((len(rows), "\n".join(draw.sample([f"  {line} ", own, "Read more", "Les.", "* * *", line], 6)), f"s{site}"))
     return rows
 
 
@@ -32,7 +32,7 @@ def test_lines_on_ten_sites_go_but_in_their_first_document(spark, monkeypatch, s
     rows = corpus()
     sites, first = defaultdict(set), {}
     for k, text, site in rows:
-        for line in {x.strip(" ") for x in (text or "").split("\n") if len(x.strip(" ")) >= 20}:
+        for line in {x.strip(" ") for x in (text or "").split("\n") if any(c.isalnum() for c in x)}:
             sites[line].add(site)
             first[line] = min(first.get(line, k), k)
     want = []

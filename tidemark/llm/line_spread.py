@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from tidemark.llm.common import read_table, small_side, text_of, written
 
 MIN_SITES = 10
-MIN_CHARS = 20  # shorter lines say too little to be told as boilerplate
 LOG_REGISTERS = 10
 
 
@@ -25,13 +24,13 @@ def _key(line: Column) -> Column:
     return F.xxhash64(F.trim(line))
 
 
-def _lines(docs: DataFrame, id_col: str, text: str, site: str, min_chars: int) -> DataFrame:
-    """A row for every long enough line: its key, site, document and a hash of the text.
+def _lines(docs: DataFrame, id_col: str, text: str, site: str) -> DataFrame:
+    """A row for every line with a letter or digit: its key, site, document and a hash of the text.
     The hash tells apart rows that share an id."""
     body = docs.select(
         F.col(id_col).alias("id"), F.coalesce(F.col(site).cast("string"), F.lit("")).alias("site"), text_of(text).alias("body")
     )
-    lines = F.filter(F.split("body", "\n"), lambda x: F.length(F.trim(x)) >= min_chars)
+    lines = F.filter(F.split("body", "\n"), lambda x: x.rlike(r"[\p{L}\p{N}]"))
     keys = F.array_distinct(F.transform(lines, _key))
     return body.select("id", "site", F.xxhash64("body").alias("version"), F.explode(keys).alias("line"))
 
@@ -88,15 +87,16 @@ def _without_listed(docs: DataFrame, boilerplate: DataFrame, id_col: str, text:
 
 
 def remove_widespread_lines(
-    docs: DataFrame, min_sites: int = MIN_SITES, min_chars: int = MIN_CHARS, id_col: str = "doc_id", text: str = "text", site: str = "source"
+    docs: DataFrame, min_sites: int = MIN_SITES, id_col: str = "doc_id", text: str = "text", site: str = "source"
 ) -> DataFrame:
     """All rows and columns, the text without its boilerplate lines, and ``n_removed_lines``.
 
-    A line is compared without outer spaces. The document with the smallest id keeps it,
+    A line is compared without outer spaces, however short it is; lines without any letter or
+    digit, such as rules and blank lines, stay. The document with the smallest id keeps it,
     so that no text leaves the corpus altogether. Null sites count as one site; a null text
     stays null; documents stay even if nothing is left of them.
     """
-    lines = _lines(docs, id_col, text, site, min_chars)
+    lines = _lines(docs, id_col, text, site)
     boilerplate, small = small_side(written(widespread_lines(lines, min_sites), "boilerplate"))
     if small:
         return _without_listed(docs, boilerplate, id_col, text)
