@@ -102,6 +102,15 @@ def test_one_of_each_group_stays_with_all_columns(spark):
     assert without_near_copies(docs.limit(0)).count() == 0
 
 
+def test_repeated_rows_and_null_ids_leave_one_row(spark):
+    rows = [(1, "a table loaded twice has this row"), (2, "and this other one"), (3, "And this other one")] * 2
+    rows += [(None, "nobody gave this text an id"), (None, "Nobody gave this text an id"), (2, "a used id"), (7, ""), (7, "")]
+    docs = spark.createDataFrame([(*r, "x", "y", 1) for r in rows], SCHEMA)
+    left = [(r.doc_id, r.text.lower()) for r in without_near_copies(docs).collect()]
+    want = [*{(k, t.lower()) for k, t in rows if k != 3}, (7, "")]  # texts without words are no copies
+    assert sorted(left, key=str) == sorted(want, key=str)
+
+
 @pytest.mark.parametrize("task_links", [0, 1000])
 def test_components_of_chains_and_stars(spark, task_links):
     chain = [(k, k + 1) for k in range(100, 160)]

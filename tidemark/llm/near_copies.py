@@ -234,18 +234,8 @@ def _linked_classes(body: DataFrame, classes: DataFrame, shingle_words: int, per
     return components(links.unionAll(_links(body, rest, shingle_words, percent)))
 
 
-def near_groups(
-    docs: DataFrame, shingle_words: int = 5, percent: int = 80, id_col: str = "doc_id", text: str = "text",
-    block_docs: int = BLOCK_DOCS, block_shingles: int = BLOCK_SHINGLES,
-) -> DataFrame:
-    """One row per document: ``id``, ``version`` (a hash of its text), ``n_shingles`` and
-    ``component_id``, the smallest id that links reach from it.
-
-    Two documents are linked if they share ``percent`` of the union of their sets of
-    distinct shingles. Words are runs other than ASCII white space, with A-Z in lower case.
-    A text with fewer than ``shingle_words`` words is one shingle. Null and empty texts have
-    none and are linked with nothing. Rows that share an id are judged by their own texts.
-    """
+def _grouped(docs: DataFrame, shingle_words: int, percent: int, id_col: str, text: str, block_docs: int = BLOCK_DOCS, block_shingles: int = BLOCK_SHINGLES) -> DataFrame:
+    """The columns of ``near_groups`` and ``group``, a number that rows linked with others share."""
     body = docs.select(F.col(id_col).alias("id"), text_of(text).alias("body")).withColumn("version", F.xxhash64("body"))
     kind = body.schema["id"].dataType.simpleString()
     outlines = written(
@@ -264,18 +254,42 @@ def near_groups(
     tied, _ = small_side(tied)
     grouped = classes.select("node", "digest", "id", "rows").join(tied, "node", "left").withColumn("group", F.coalesce("root", "node"))
     least = grouped.groupBy("group").agg(F.min("id").alias("component_id"), F.sum("rows").alias("members")).where("members > 1").drop("members")
-    found, _ = small_side(written(grouped.join(least, "group").select("digest", "component_id"), "components"))
+    found, _ = small_side(written(grouped.join(least, "group").select("digest", "component_id", "group"), "components"))
     return outlines.select("id", "version", "n_shingles", "digest").join(found, "digest", "left").select(
-        "id", "version", "n_shingles", F.coalesce("component_id", "id").alias("component_id")
+        "id", "version", "n_shingles", F.coalesce("component_id", "id").alias("component_id"), "group"
     )
 
 
+def near_groups(
+    docs: DataFrame, shingle_words: int = 5, percent: int = 80, id_col: str = "doc_id", text: str = "text",
+    block_docs: int = BLOCK_DOCS, block_shingles: int = BLOCK_SHINGLES,
+) -> DataFrame:
+    """One row per document: ``id``, ``version`` (a hash of its text), ``n_shingles`` and
+    ``component_id``, the smallest id that links reach from it.
+
+    Two documents are linked if they share ``percent`` of the union of their sets of
+    distinct shingles. Words are runs other than ASCII white space, with A-Z in lower case.
+    A text with fewer than ``shingle_words`` words is one shingle. Null and empty texts have
+    none and are linked with nothing. Rows that share an id are judged by their own texts.
+    """
+    return _grouped(docs, shingle_words, percent, id_col, text, block_docs, block_shingles).drop("group")
+
+
 def without_near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80, id_col: str = "doc_id", text: str = "text") -> DataFrame:
-    """The rows of ``docs``, all columns, without those that link to a smaller id."""
-    groups = near_groups(docs, shingle_words, percent, id_col, text)
-    copies = groups.where(~F.col("id").eqNullSafe(F.col("component_id"))).select(F.col("id").alias("__id"), F.col("version").alias("__version"))
-    copies, _ = small_side(written(copies.distinct(), "copies"))
-    return docs.join(copies, F.col(id_col).eqNullSafe(F.col("__id")) & (F.xxhash64(text_of(text)) == F.col("__version")), "left_anti")
+    """One row of each group of near copies, all columns: one with the smallest id, also if
+    rows repeat or ids are null. Rows linked with nothing stay, and so do all without words."""
+    rows = _grouped(docs, shingle_words, percent, id_col, text).where("group IS NOT NULL")
+    texts = written(rows.groupBy("group", "id", "version").count(), "grouped-texts")
+    first = texts.groupBy("group").agg(F.min(F.struct(F.col("id").isNull(), "id", "version")).alias("first"))
+    stays = F.col("id").eqNullSafe(F.col("first.id")) & (F.col("version") == F.col("first.version"))
+    judged = texts.join(small_side(written(first, "first-texts"))[0], "group").withColumn("__stays", stays).where("NOT __stays OR count > 1")
+    judged = written(judged.select(F.col("id").alias("__id"), F.col("version").alias("__version"), "__stays"), "copies")
+    same = F.col(id_col).eqNullSafe(F.col("__id")) & (F.xxhash64(text_of(text)) == F.col("__version"))
+    left = docs.join(small_side(judged)[0], same, "left_anti")
+    repeated = judged.where("__stays")
+    if repeated.isEmpty():
+        return left
+    return left.unionByName(docs.join(small_side(repeated)[0], same).dropDuplicates(["__id", "__version"]).drop("__id", "__version", "__stays"))
 
 
 def near_dedup(spark: SparkSession, folder: str) -> DataFrame:
