@@ -95,3 +95,26 @@ def test_seeds_miss_no_match_within_the_edits():
         line = b" before %s after " % re.sub(" +", " ", "".join(text)).encode()
         whole = notice.pattern.search(line)
         assert bool(notices.find_fuzzy(line, notice)) == bool(whole), line
+
+
+def test_many_matches_in_one_text(spark):
+    found = notices.scan_notices(frame(spark, ["cc by " * 80_000 + "mit licence"])).first()
+    assert [p.word for p in found.places] == list(range(0, 160_000, 2))
+    assert {(m.label, m.first_word, m.last_word) for m in found.matches} == {("mit", 160_000, 160_001)}
+
+
+def test_short_names_with_errors(spark):
+    texts = ["under the MIT Licence", "Apache Licence 2.0", "GNU Genral Public License", "a mint lice fence"]
+    rows = sorted(notices.scan_notices(frame(spark, texts)).collect())
+    assert [sorted({m.label for m in r.matches}) for r in rows] == [["mit"], ["apache"], ["gpl"], []]
+
+
+def test_a_full_cache_keeps_words_in_use(monkeypatch):
+    plain = best_fit.WordEncoder(vocabulary_file("word_bpe_49k.json"))
+    monkeypatch.setattr(best_fit, "CACHED", 20)
+    small = best_fit.WordEncoder(vocabulary_file("word_bpe_49k.json"))
+    draw = random.Random(1)
+    for _ in range(30):
+        texts = [" ".join(draw.choices(["the", "of", "and.", "x9", "word", f"w{draw.random()}", "Über!"], k=12)) for _ in range(4)]
+        assert small.encode(texts) == plain.encode(texts)
+        assert len(small.cache) < 120

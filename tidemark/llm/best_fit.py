@@ -26,7 +26,7 @@ SEQUENCE = 2048  # tokens of a sequence
 END = 0  # id that closes every document
 BLOCK = 8192  # pieces that are packed together
 WEIGHTS = (1.0, 0.001, 0.001)  # of tokens, documents and attention cost in the choice of a bin
-CACHED = 800_000  # words whose ids a worker keeps
+CACHED = 800_000  # words whose ids a worker keeps, and as many from before
 PUNCTUATION = ".,!?;:#*$%&|()[]\"-"
 
 
@@ -43,6 +43,7 @@ class WordEncoder:
         size = self.tokenizer.get_vocab_size()
         self.ends = np.array([(self.tokenizer.id_to_token(i) or "").endswith("</w>") for i in range(size)])
         self.cache: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}  # words in use move on from here, the others go
 
     @classmethod
     def load(cls, path: str) -> "WordEncoder":
@@ -87,8 +88,10 @@ class WordEncoder:
             # these four separate words for Python, but not for the tokenizer
             cut.append(t.split(" ") if any(c in t for c in "\x1c\x1d\x1e\x1f") else t.split())
         if len(self.cache) > CACHED:
-            self.cache.clear()
-        self._learn(set().union(*cut) - self.cache.keys())
+            self.older, self.cache = self.cache, {}
+        new = set().union(*cut) - self.cache.keys()
+        self.cache.update((w, self.older[w]) for w in new & self.older.keys())
+        self._learn(new - self.older.keys())
         return [b"".join(map(self.cache.__getitem__, c)) for c in cut]
 
 
