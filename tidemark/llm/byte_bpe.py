@@ -25,7 +25,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 NONE = np.int64(1 << 40)  # rank of a pair that never merges
 WIDEST = 64  # bytes of the longest piece in a matrix
 CELLS = 1 << 20  # of a matrix
-CACHED = 500_000  # units whose ids a worker keeps
+CACHED = 250_000  # units whose ids a worker keeps, and as many from before
 
 
 class PairTable:
@@ -78,6 +78,7 @@ class Codec:
         self.first = np.array([ranks[bytes([b])] for b in range(256)], np.int64)
         self.split = regex.compile(PATTERN)
         self.cache: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}  # units in use move on from here, the others go
 
     @classmethod
     def load(cls, path: str) -> "Codec":
@@ -152,8 +153,10 @@ class Codec:
         """The ids of each text as little-endian unsigned 32-bit integers."""
         cut = [units(t) for t in texts]
         if len(self.cache) > CACHED:
-            self.cache.clear()
+            self.older, self.cache = self.cache, {}
         new = set().union(*cut) - self.cache.keys()
+        self.cache.update((u, self.older[u]) for u in new & self.older.keys())
+        new -= self.older.keys()
         split = {u: [p.encode() for p in self.split.findall(u)] for u in new}
         ids = self._encode_pieces({p for pieces in split.values() for p in pieces})
         self.cache.update((u, b"".join([ids[p] for p in pieces])) for u, pieces in split.items())
