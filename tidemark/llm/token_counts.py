@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from tidemark.llm.common import read_table, text_of, written
 from tidemark.llm.texts import slices, units, vocabulary_file
 
-COMMON_UNITS = 200_000  # pre-tokens that every task holds
+COMMON_UNITS, COMMON_BYTES = 200_000, 64  # pre-tokens that every task holds at most, and their longest
 HELD_UNITS = 400_000  # distinct pre-tokens that a task gathers before it passes them on
 
 
@@ -75,6 +76,15 @@ def _frequencies(common):
     return count
 
 
+def _most_widespread(pieces: DataFrame, most: int) -> DataFrame:
+    """At most ``most`` short pre-tokens, those in the most documents. They are told by a level
+    of spread, so that nothing else leaves the executors."""
+    short = pieces.where(F.octet_length("unit") <= COMMON_BYTES).withColumn("level", F.floor(F.log2("docs") * 16))
+    sizes = sorted(short.groupBy("level").count().collect(), reverse=True)
+    taken = [r["level"] for r, held in zip(sizes, accumulate(r["count"] for r in sizes)) if held <= most]
+    return short.where(F.col("level") >= min(taken)).select("unit", "pieces") if taken else short.where("false").select("unit", "pieces")
+
+
 def count_tokens(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text: str = "text", common_units: int = COMMON_UNITS) -> DataFrame:
     """One row per document: its id, ``n_bytes`` (UTF-8) and ``n_tokens``, as the byte-level
     tokenizer in the file ``tokenizer`` gives for the whole text without added tokens.
@@ -88,8 +98,7 @@ def count_tokens(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text:
     seen = body.select("body").mapInArrow(_vocabulary, "unit string, docs long").groupBy("unit").agg(F.sum("docs").alias("docs"))
     pieces = written(seen.mapInArrow(_piece_counter(tokenizer), "unit string, docs long, pieces long"), "pieces")
 
-    top = pieces.orderBy(F.desc("docs"), "unit").limit(common_units).select("unit", "pieces")
-    common = spark.sparkContext.broadcast({r[0]: r[1] for r in top.collect()})
+    common = spark.sparkContext.broadcast({r[0]: r[1] for r in _most_widespread(pieces, common_units).collect()})
     id_type = body.schema["doc_id"].dataType.simpleString()
     counted = written(
         body.mapInArrow(_frequencies(common), f"row long, doc_id {id_type}, n_bytes long, known long, units array<string>, times array<long>"),
