@@ -54,23 +54,32 @@ def _words(body: Column) -> Column:
 def _repeated_words(words: DataFrame) -> DataFrame:
     """Adds ``n_repeat_words``: words inside three-word windows that occur again in the text.
 
-    Each window becomes one long: a hash of its words above, its position in the low
+    Each window becomes one long: part of a hash of its words above, its position in the low
     ``bits`` bits. Sorting brings equal windows together in n log n steps, so that very
-    long texts stay cheap.
+    long texts stay cheap. Of the windows that meet there, whole hashes tell which are equal.
     """
     none = "cast(array() AS array<int>)"
     windows = words.withColumn("bits", F.length(F.bin("n_words"))).withColumn(
         "windows",
         computed_once(F.expr(f"""sort_array(transform(if(n_words > 2, sequence(0, n_words - 3), {none}),
                    i -> shiftleft(xxhash64(hashes[i], hashes[i + 1], hashes[i + 2]), bits) | i))""")),
-    ).drop("hashes")
-    again = windows.withColumn(
-        "again",
+    )
+    met = windows.withColumn(
+        "met",
         computed_once(F.expr(f"""array_sort(array_distinct(flatten(transform(
                    filter(if(n_words > 3, sequence(1, n_words - 3), {none}),
                           k -> shiftright(windows[k], bits) = shiftright(windows[k - 1], bits)),
                    k -> array(windows[k - 1] & (shiftleft(1L, bits) - 1), windows[k] & (shiftleft(1L, bits) - 1))))))""")),
-    ).drop("windows", "bits")
+    ).drop("windows", "bits").withColumn(
+        "met",
+        computed_once(F.expr("""array_sort(transform(met, i -> struct(
+                   xxhash64(hashes[cast(i AS int)], hashes[cast(i AS int) + 1], hashes[cast(i AS int) + 2]) AS hash, i AS at)))""")),
+    ).drop("hashes")
+    again = met.withColumn(
+        "again",
+        computed_once(F.expr("""array_sort(transform(filter(met, (m, k) ->
+                   (k > 0 AND met[greatest(k - 1, 0)].hash = m.hash) OR (k < size(met) - 1 AND met[least(k + 1, size(met) - 1)].hash = m.hash)), m -> m.at))""")),
+    ).drop("met")
     return again.withColumn(
         "n_repeat_words",
         F.expr(f"""if(size(again) = 0, 0L, 3L + aggregate(if(size(again) > 1, sequence(1, size(again) - 1), {none}),
