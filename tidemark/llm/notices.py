@@ -26,10 +26,12 @@ PHRASES = {
 }
 #: Notices that are also found with a few errors.
 NOTICES = {
-    "licensed under the gnu general public license": "gpl",
+    "gnu general public license": "gpl",
     "gnu lesser general public license": "lgpl",
     "licensed under the apache license": "apache",
+    "apache license": "apache",
     "released under the mit license": "mit",
+    "mit license": "mit",
     "permission is hereby granted free of charge": "mit",
     "redistribution and use in source and binary forms": "bsd",
     "mozilla public license": "mpl",
@@ -79,6 +81,15 @@ def find_fuzzy(line: bytes, notice: Fuzzy) -> list[tuple[int, int, int]]:
     return out
 
 
+def word_numbers(line: bytes, places: list[int]) -> Iterator[int]:
+    """How many spaces stand before each of the rising ``places``."""
+    count = last = 0
+    for at in places:
+        count += line.count(b" ", last, at)
+        last = at
+        yield count
+
+
 def _scan(batches: Iterator[pa.RecordBatch], phrases: dict[str, str], notices: dict[str, str]) -> Iterator[pa.RecordBatch]:
     exact = [(b" %s " % p.encode(), label) for p, label in phrases.items()]
     fuzzy = [prepare(n, label) for n, label in notices.items()]
@@ -92,16 +103,22 @@ def _scan(batches: Iterator[pa.RecordBatch], phrases: dict[str, str], notices: d
             sizes.append(len(words))
             here = []
             for phrase, label in exact:
-                at = line.find(phrase)
+                found, at = [], line.find(phrase)
                 while at >= 0:
-                    here.append({"label": label, "word": line.count(b" ", 0, at)})
+                    found.append(at)
                     at = line.find(phrase, at + 1)
+                here += [{"label": label, "word": word} for word in word_numbers(line, found)]
             places.append(here)
-            matches.append([
-                {"label": n.label, "first_word": line.count(b" ", 0, a) - 1, "last_word": line.count(b" ", 0, b) - 1, "edits": e,
-                 "similarity": 1 - e / n.size, "text": line[a:b].decode(errors="replace")}
-                for n in fuzzy for a, b, e in find_fuzzy(line, n)
-            ])
+            near = []
+            for n in fuzzy:
+                found = find_fuzzy(line, n)
+                ends = word_numbers(line, [at for a, b, _ in found for at in (a, b)])
+                near += [
+                    {"label": n.label, "first_word": first - 1, "last_word": next(ends) - 1, "edits": e,
+                     "similarity": 1 - e / n.size, "text": line[a:b].decode(errors="replace")}
+                    for (a, b, e), first in zip(found, ends)
+                ]
+            matches.append(near)
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(places, pa.list_(place)), pa.array(matches, pa.list_(match))],
             ["doc_id", "n_words", "places", "matches"],
