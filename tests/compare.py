@@ -12,11 +12,12 @@ import duckdb
 TABLES = ["feed_reports", "position_store", "report_fixes", "zone_shapes"]
 
 
-def duck(folder: str) -> duckdb.DuckDBPyConnection:
+def duck(folder: str, inner: str = "") -> duckdb.DuckDBPyConnection:
+    """The tables of a folder as views; ``inner`` names the files of tables that are folders."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet{inner and '/'}{inner}')")
     return con
 
 

@@ -8,12 +8,14 @@ from the coordinates. Row id, key, audit times, other columns and bounds stay.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.geometry import point
-from tidemark.operators.ingest import time_span
-from tidemark.operators.lookup import bounds_overlap
+from tidemark.functions.timeparts import EPOCH, hour_start, ntz
+from tidemark.operators.ingest import time_span, touched_partitions
+from tidemark.operators.lookup import bounds_overlap, in_partitions
+from tidemark.operators.tracks import micros
 from tidemark.schema import FIX_FIELDS, KEY, TABLE_COLUMNS
 from tidemark.session import broadcast_if_small
 
@@ -72,6 +74,31 @@ def report_corrections(stored: DataFrame, fixes: DataFrame) -> DataFrame:
     return joined.select(*cols)
 
 
+def correction_context(stored: DataFrame, fixes: DataFrame, margin: dt.timedelta = dt.timedelta(hours=1), partitions: DataFrame | None = None) -> DataFrame:
+    """The stored reports of a fix's vessel within ``margin`` of the instant that it corrects, before and
+    after, with their distance from it in seconds; one row per fix and report.
+
+    Fixes and reports meet by vessel and slot of time. Only partitions that some fix looks into
+    are read; a given list of ``partitions`` spares looking for them. Fixes without an instant or without reports near it have no rows.
+    """
+    width = max(margin // dt.timedelta(microseconds=1), 1)
+
+    def slot(at: Column) -> Column:
+        return F.floor(micros(ntz(EPOCH), at) / width)
+
+    wanted = _usable(fixes).select("fix_id", "mmsi", F.col("datetime").alias("_at"), (F.col("datetime") - F.lit(margin)).alias("_from"), (F.col("datetime") + F.lit(margin)).alias("_to"))
+    hours = wanted.select(F.explode(F.sequence(hour_start(F.col("_from")), hour_start(F.col("_to")), F.expr("INTERVAL 1 HOUR"))).alias("datetime"))
+    if partitions is None:
+        partitions = stored.select("p_start", "p_end").distinct()
+    near = in_partitions(stored, touched_partitions(hours.distinct(), partitions))
+    slots = broadcast_if_small(wanted.withColumn("_slot", F.explode(F.sequence(slot(F.col("_from")), slot(F.col("_to"))))))
+    met = near.withColumn("_slot", slot(F.col("datetime"))).join(slots, ["mmsi", "_slot"]).where(F.col("datetime").between(F.col("_from"), F.col("_to")))
+    return met.select(
+        "fix_id", "datetime", (micros(F.col("_at"), F.col("datetime")) / 1e6).alias("offset_seconds"),
+        "longitude", "latitude", "speedOverGroundInKnots", "courseOverGroundInDegrees",
+    )
+
+
 def unmatched_fixes(stored: DataFrame, fixes: DataFrame) -> DataFrame:
     """Fixes that cannot apply: ``no_datetime`` or ``not_stored``."""
     no_dt = fixes.where(F.col("datetime").isNull()).select("fix_id", F.lit("no_datetime").alias("reason"))

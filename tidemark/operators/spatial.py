@@ -24,7 +24,9 @@ _ZONE_FIELDS = ["_edges", "_shape", "_zx0", "_zy0", "_zx1", "_zy1"]
 
 
 def _band(lat: Column) -> Column:
-    return F.floor(lat * BANDS_PER_DEGREE).cast("long")
+    """Bands cover the latitudes from -90 to 90; all that lies below shares one, all above another,
+    so that a mistyped corner far away adds no bands."""
+    return F.floor(F.least(F.greatest(lat, F.lit(-90.5)), F.lit(90.5)) * BANDS_PER_DEGREE).cast("long")
 
 
 def zone_bands(zones: DataFrame) -> DataFrame:

@@ -330,6 +330,49 @@ days AS (SELECT *, unnest(generate_series(date_trunc('day', a), date_trunc('day'
 SELECT mmsi, zone_id, CAST(d AS DATE) AS day,
        sum(date_diff('microsecond', greatest(a, d), least(b, d + INTERVAL 1 DAY))) / 1e6 AS seconds
 FROM days GROUP BY ALL HAVING seconds > 0""",
+    "zone_visits": f"""WITH {ZONES}, {_inside("position_store", "uuid")},
+numbered AS (SELECT *, row_number() OVER v AS n, lead(datetime) OVER v IS NOT NULL AS later
+             FROM position_store WINDOW v AS (PARTITION BY mmsi ORDER BY datetime)),
+runs AS (SELECT s.*, i.zone_id, n - row_number() OVER (PARTITION BY s.mmsi, i.zone_id ORDER BY n) AS run
+         FROM numbered s JOIN inside i USING (uuid))
+SELECT mmsi, zone_id, min(datetime) AS entered_at, max(datetime) AS left_at, count(*) AS reports, bool_and(later) AS ended
+FROM runs GROUP BY mmsi, zone_id, run""",
+    "vessel_encounters": """
+WITH p AS (SELECT mmsi, datetime, longitude, latitude FROM position_store
+           WHERE longitude BETWEEN -180 AND 180 AND latitude BETWEEN -90 AND 90),
+pairs AS (
+  SELECT a.mmsi AS mmsi_a, b.mmsi AS mmsi_b, CAST(least(a.datetime, b.datetime) AS DATE) AS day,
+         2 * 6371008.8 * asin(sqrt(least(1.0, pow(sin(radians(b.latitude - a.latitude) / 2), 2) + cos(radians(a.latitude))
+           * cos(radians(b.latitude)) * pow(sin(radians(b.longitude - a.longitude) / 2), 2)))) AS metres
+  FROM p a JOIN p b ON b.datetime BETWEEN a.datetime - INTERVAL 600 SECOND AND a.datetime + INTERVAL 600 SECOND
+  WHERE a.mmsi < b.mmsi)
+SELECT mmsi_a, mmsi_b, day, count(*) AS meetings, min(metres) AS min_metres
+FROM pairs WHERE metres <= 3704 GROUP BY ALL""",
+    "traffic_density": """
+WITH p AS (SELECT mmsi, longitude AS x, latitude AS y, datetime AS t FROM position_store
+           WHERE longitude BETWEEN -180 AND 180 AND latitude BETWEEN -90 AND 90),
+m AS (SELECT mmsi, x, y, lead(x) OVER v - x AS dx, lead(y) OVER v - y AS dy, date_diff('microsecond', t, lead(t) OVER v) AS len
+      FROM p WINDOW v AS (PARTITION BY mmsi ORDER BY t)),
+strips AS (SELECT *, unnest(generate_series(floor(least(x, x + dx) * 8)::BIGINT, floor(greatest(x, x + dx) * 8)::BIGINT)) AS cell_x
+           FROM m WHERE len <= 3600000000),
+across AS (SELECT *, CASE WHEN dx = 0 THEN 0 ELSE greatest(0, least((cell_x / 8 - x) / dx, ((cell_x + 1) / 8 - x) / dx)) END AS a,
+                  CASE WHEN dx = 0 THEN 1 ELSE least(1, greatest((cell_x / 8 - x) / dx, ((cell_x + 1) / 8 - x) / dx)) END AS b FROM strips),
+cells AS (SELECT *, unnest(generate_series(floor(least(y + dy * a, y + dy * b) * 8)::BIGINT, floor(greatest(y + dy * a, y + dy * b) * 8)::BIGINT)) AS cell_y
+          FROM across WHERE a <= b),
+stays AS (SELECT mmsi, cell_x, cell_y,
+                 len * (CASE WHEN dy = 0 THEN b ELSE least(b, greatest((cell_y / 8 - y) / dy, ((cell_y + 1) / 8 - y) / dy)) END
+                      - CASE WHEN dy = 0 THEN a ELSE greatest(a, least((cell_y / 8 - y) / dy, ((cell_y + 1) / 8 - y) / dy)) END) AS stay FROM cells)
+SELECT cell_x, cell_y, sum(stay) / 3.6e9 AS hours, count(DISTINCT mmsi) AS vessels FROM stays WHERE stay >= 1000 GROUP BY ALL""",
+    "correction_context": """
+SELECT f.fix_id, s.datetime, date_diff('microsecond', f.datetime, s.datetime) / 1e6 AS offset_seconds,
+       s.longitude, s.latitude, s.speedOverGroundInKnots, s.courseOverGroundInDegrees
+FROM report_fixes f JOIN position_store s
+  ON s.mmsi = f.mmsi AND s.datetime BETWEEN f.datetime - INTERVAL 1 HOUR AND f.datetime + INTERVAL 1 HOUR""",
+    "retention_history": f"""WITH {CLOCK}
+SELECT mmsi, CAST(datetime AS DATE) AS day, count(*) AS reports,
+       min(datetime) AS first_datetime, arg_min(longitude, datetime) AS first_longitude, arg_min(latitude, datetime) AS first_latitude,
+       max(datetime) AS last_datetime, arg_max(longitude, datetime) AS last_longitude, arg_max(latitude, datetime) AS last_latitude
+FROM position_store WHERE p_end < {_EXPIRE_CUT} GROUP BY ALL""",
     "zone_join": f"""WITH {ZONES}, {_inside("position_store", "uuid")}
 SELECT s.uuid, s.mmsi, s.datetime, i.zone_id FROM position_store s JOIN inside i USING (uuid)""",
     "zone_vessel_latest": f"""WITH {ZONES}, {_inside("position_store", "uuid")},

@@ -21,15 +21,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.geometry import z_order
-from tidemark.functions.timeparts import DAY, Width, ntz
+from tidemark.functions.timeparts import DAY, EPOCH, Width, ntz
 from tidemark.operators import corrections as C
+from tidemark.operators import encounters as N
 from tidemark.operators import enrich as E
+from tidemark.operators import history as H
 from tidemark.operators import ingest as I
 from tidemark.operators import lifecycle as L
 from tidemark.operators import lookup as K
 from tidemark.operators import profile as P
 from tidemark.operators import spatial as S
 from tidemark.operators import tracks as T
+from tidemark.operators import visits as V
 from tidemark.plans import jobs
 from tidemark.schema import STORED_COLUMNS
 from tidemark.session import use_utc, work_dir
@@ -68,13 +71,14 @@ def zones(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def store_clock(stored: DataFrame) -> dt.datetime:
+    """An empty store's clock stands at the epoch, before any report."""
     row = stored.agg(F.max("p_end").alias("t")).first()
-    return row["t"] + dt.timedelta(minutes=5)
+    return (row["t"] or EPOCH) + dt.timedelta(minutes=5)
 
 
 def feed_clock(incoming: DataFrame) -> dt.datetime:
     row = incoming.agg(F.max(F.col("received_at").cast("timestamp_ntz")).alias("t")).first()
-    return row["t"]
+    return row["t"] or EPOCH
 
 
 def busiest_vessels(stored: DataFrame, n: int = 3) -> list[int]:
@@ -82,6 +86,11 @@ def busiest_vessels(stored: DataFrame, n: int = 3) -> list[int]:
     return [r["mmsi"] for r in rows]
 
 
+def busiest_vessel(stored: DataFrame) -> int:
+    """0, which no vessel has, if the store is empty."""
+    return next(iter(busiest_vessels(stored, 1)), 0)
+
+
 def default_period(stored: DataFrame) -> tuple[dt.datetime, dt.datetime]:
     """Three days up to six hours into the store clock's day: crosses the seam between
     daily and hourly partitions of a freshly maintained table."""
@@ -217,8 +226,8 @@ def key_lookup(spark, folder):
 
 def report_at_instant(spark, folder):
     s = store(spark, folder)
-    newest = s.orderBy(F.desc("datetime"), "mmsi").select("mmsi", "datetime").first()
-    return K.report_at_instant(s, newest["mmsi"], newest["datetime"])
+    mmsi, at = s.orderBy(F.desc("datetime"), "mmsi").select("mmsi", "datetime").first() or (0, EPOCH)
+    return K.report_at_instant(s, mmsi, at)
 
 
 def bbox_filter(spark, folder):
@@ -240,7 +249,7 @@ def latest_per_vessel(spark, folder):
 def vessel_track(spark, folder):
     s = store(spark, folder)
     start, end = default_period(s)
-    return K.vessel_track(s, busiest_vessels(s, 1)[0], start, end)
+    return K.vessel_track(s, busiest_vessel(s), start, end)
 
 
 def vessel_static_latest(spark, folder):
@@ -284,7 +293,7 @@ def zone_hourly_traffic(spark, folder):
 
 def track_in_zone(spark, folder, zone_id: int = DEFAULT_CLEAN_ZONE):
     s = store(spark, folder)
-    return S.track_in_zone(s, zones(spark, folder), busiest_vessels(s, 1)[0], zone_id)
+    return S.track_in_zone(s, zones(spark, folder), busiest_vessel(s), zone_id)
 
 
 def approx_vessels_per_zone_day(spark, folder):
@@ -336,6 +345,18 @@ def zone_dwell_time(spark, folder):
     return T.zone_dwell_time(store(spark, folder), zones(spark, folder))
 
 
+def zone_visits(spark, folder):
+    return V.zone_visits(store(spark, folder), zones(spark, folder))
+
+
+def vessel_encounters(spark, folder):
+    return N.vessel_encounters(store(spark, folder))
+
+
+def traffic_density(spark, folder):
+    return T.traffic_density(store(spark, folder))
+
+
 def spatial_order(spark, folder):
     """Stored rows in storage order: partition, then Z-order of the position."""
     s = store(spark, folder).withColumn("z_order", z_order(F.col("longitude"), F.col("latitude")))
@@ -454,6 +475,18 @@ def report_corrections(spark, folder):
     return table.read()
 
 
+def correction_context(spark, folder):
+    return C.correction_context(store(spark, folder), fixes(spark, folder))
+
+
+def retention_history(spark, folder):
+    """The history after the expired partitions were summed up in an empty one."""
+    s = store(spark, folder)
+    path = work_dir(spark, "history")
+    H.expire_into_history(s, store_clock(s), path)
+    return H.read_history(spark, path)
+
+
 def unmatched_fixes(spark, folder):
     return C.unmatched_fixes(store(spark, folder), fixes(spark, folder))
 
