@@ -25,6 +25,7 @@ from tidemark.plans import jobs
 from tidemark.plans import queries as Q
 from tidemark.plans.oracles import ACCEPTED, oracle_queries
 from tidemark.schema import KEY, TABLE_COLUMNS
+from tidemark.sources.store import PositionTable
 from tidemark.streaming import ingest as ST
 
 UUID4 = re.compile(r"^[0-9a-f]{8}-[0-9a-f]{4}-4[0-9a-f]{3}-[89ab][0-9a-f]{3}-[0-9a-f]{12}$")
@@ -77,11 +78,11 @@ def test_report_ingest_appends_accepted_rows(spark, data_dir, scale):
     assert rows.count() + Q.report_rejects(spark, folder).count() == feed_rows
 
 
-def test_report_ingest_rerun_adds_nothing(spark, data_dir):
+def test_report_ingest_rerun_adds_nothing(spark, data_dir, scratch):
     folder = folder_of(data_dir, "odd")
     feed, stored = Q.feed(spark, folder), Q.store(spark, folder)
     as_of = Q.feed_clock(feed)
-    table = Q.work_table(spark, stored, "rerun")
+    table = PositionTable.create(spark, f"{scratch}/table", stored)
     first, _, _ = jobs.ingest(table, feed, as_of)
     n_first = first.count()
     after_first = {tuple(norm(x) for x in r) for r in table.read().collect()}
@@ -252,7 +253,7 @@ def test_maintenance_replay_of_one_instant_is_one_pass(spark, data_dir):
 
 
 @pytest.mark.parametrize("scale", SCALES)
-def test_hourly_cycle_is_ingest_then_maintenance(spark, data_dir, scale):
+def test_hourly_cycle_is_ingest_then_maintenance(spark, data_dir, scratch, scale):
     folder = folder_of(data_dir, scale)
     feed, stored, zones = Q.feed(spark, folder), Q.store(spark, folder), Q.zones(spark, folder)
     as_of = Q.feed_clock(feed)
@@ -266,11 +267,11 @@ def test_hourly_cycle_is_ingest_then_maintenance(spark, data_dir, scale):
     b = sorted(tuple(norm(x) for x in r) for r in expected.select(*cols).collect())
     assert a == b
 
-    table = Q.work_table(spark, final, "cycle-again")
+    table = PositionTable.create(spark, f"{scratch}/table", final)
     before = sorted(tuple(norm(x) for x in r) for r in table.read().collect())
     jobs.ingest(table, feed, as_of)
-    jobs.maintenance_pass(table, zones, as_of)
-    assert sorted(tuple(norm(x) for x in r) for r in table.read().collect()) == before
+    again = jobs.maintenance_pass(table.read(), zones, as_of, PositionTable(spark, f"{scratch}/again"))
+    assert sorted(tuple(norm(x) for x in r) for r in again.read().collect()) == before
 
 
 @pytest.mark.parametrize("scale", SCALES)

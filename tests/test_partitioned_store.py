@@ -1,10 +1,9 @@
-"""Registered lookups over a partitioned store, and what jobs leave of retired partitions."""
+"""Registered lookups over a partitioned store, and running views."""
 
 from __future__ import annotations
 
 import datetime as dt
 import re
-from pathlib import Path
 
 import pytest
 
@@ -34,15 +33,6 @@ def test_inventory_of_a_partitioned_store(spark, partitioned):
     assert len(rows) == len(PositionTable(spark, f"{partitioned}/position_store.parquet").partitions())
 
 
-def test_retired_partitions_stay_in_a_hidden_folder(spark, data_dir, scratch):
-    table = PositionTable.create(spark, f"{scratch}/table", Q.store(spark, f"{data_dir}/sf0.001"))
-    before = {p.name for p in Path(table.root).rglob("part-*.parquet")}
-    first = table.partitions()[0]
-    assert table.drop([first, first[::-1]]) == 1
-    assert first not in table.partitions() and first not in {tuple(r) for r in table.read().select("p_start", "p_end").collect()}
-    assert {p.name for p in Path(table.root).rglob("part-*.parquet")} == before
-
-
 def test_running_views_write_only_changed_hours(spark, scratch):
     schema = "mmsi int, datetime timestamp_ntz"
 

@@ -1,8 +1,9 @@
-"""Stopped partition swaps, reads of chosen partitions, and numbering over many tasks."""
+"""What jobs write and leave, stopped jobs, reads of chosen partitions, and numbering over many tasks."""
 
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from tidemark.operators.ingest import touched_partitions
 from tidemark.operators.lookup import number_rows
 from tidemark.plans import jobs
+from tidemark.plans import queries as Q
 from tidemark.sources.feed import read_feed
 from tidemark.sources.store import PositionTable, read_store
 from tidemark.streaming.ingest import StreamIngest
@@ -22,30 +24,49 @@ def two_partitions(spark, data_dir):
     return rows.where(F.col("p_start").isin([b[0] for b in bounds])).cache(), bounds
 
 
-@pytest.mark.parametrize("how", ["before", "after", "refused"])
-@pytest.mark.parametrize("step", range(4))
-def test_a_stopped_swap_is_finished_by_the_next_job(spark, scratch, two_partitions, how, step):
-    rows, bounds = two_partitions
-    table = PositionTable.create(spark, f"{scratch}/table", rows)
-    rename, calls = table.fs.rename, []
-
-    def stopping(source, target):
-        calls.append(source)
-        if len(calls) == step + 1:
-            if how == "after":
-                rename(source, target)
-            if how == "refused":
-                return False
-            raise KeyboardInterrupt
-        return rename(source, target)
-
-    table.fs.rename = stopping
-    with pytest.raises((KeyboardInterrupt, OSError)):
-        jobs.recluster(table, bounds)
-    again = PositionTable(spark, table.root)
-    counted = {(r.p_start, r.p_end): r.rows for r in jobs.recluster(again, bounds).collect()}
-    assert sum(counted.values()) == rows.count() and set(counted) == set(bounds)
-    assert sorted(r.uuid for r in again.read().select("uuid").collect()) == sorted(r.uuid for r in rows.select("uuid").collect())
+def files(root: str) -> dict[str, int]:
+    return {str(p): p.stat().st_size for p in Path(root).rglob("part-*.parquet")}
+
+
+def test_jobs_write_changed_partitions_only(spark, data_dir, scratch):
+    folder = f"{data_dir}/sf0.01"
+    table = PositionTable.create(spark, f"{scratch}/table", Q.store(spark, folder))
+    stored, zones, before = table.read(), Q.zones(spark, folder), files(table.root)
+    as_of = Q.store_clock(stored)
+    todo = {
+        "clean": lambda out: jobs.geofence_clean(stored, zones, as_of, out),
+        "merge": lambda out: jobs.compact(stored, as_of, out),
+        "correct": lambda out: jobs.apply_corrections(stored, Q.fixes(spark, folder), out),
+        "maintain": lambda out: jobs.maintenance_pass(stored, zones, as_of, out),
+    }
+    for name, job in todo.items():
+        done = job(PositionTable(spark, f"{scratch}/{name}"))
+        new, kept = set(done.written.partitions()), set(table.partitions()) - set(done.gone)
+        assert new and kept and not new & kept, name
+        assert {(r.p_start, r.p_end) for r in done.read().select("p_start", "p_end").distinct().collect()} == new | kept, name
+        whole = stored.join(spark.createDataFrame(done.gone, "p_start timestamp_ntz, p_end timestamp_ntz"), ["p_start", "p_end"]).count()
+        assert done.written.read().count() <= whole < stored.count(), name
+    assert jobs.expire(stored, as_of).written is None
+    assert files(table.root) == before
+
+
+def test_a_stopped_job_is_run_again(spark, data_dir, scratch, monkeypatch):
+    folder = f"{data_dir}/sf0.001"
+    stored, zones = Q.store(spark, folder), Q.zones(spark, folder)
+    as_of = Q.store_clock(stored)
+    whole = jobs.maintenance_pass(stored, zones, as_of, PositionTable(spark, f"{scratch}/whole")).read()
+    append = PositionTable.append
+
+    def stopped(self, df, spatial=False):
+        append(self, df.limit(50), spatial)
+        raise KeyboardInterrupt
+
+    monkeypatch.setattr(PositionTable, "append", stopped)
+    with pytest.raises(KeyboardInterrupt):
+        jobs.maintenance_pass(stored, zones, as_of, PositionTable(spark, f"{scratch}/stopped"))
+    monkeypatch.undo()
+    again = jobs.maintenance_pass(stored, zones, as_of, PositionTable(spark, f"{scratch}/again")).read()
+    assert sorted(map(str, again.collect())) == sorted(map(str, whole.collect()))
 
 
 def test_only_the_folders_of_chosen_partitions_are_read(spark, scratch, two_partitions):

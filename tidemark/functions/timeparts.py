@@ -194,10 +194,6 @@ def from_partition_key(k: Column) -> Column:
     )
 
 
-def key_of(t: dt.datetime) -> int:
-    return int(t.strftime("%Y%m%d%H%M%S"))
-
-
 def time_of_key(k: int) -> dt.datetime:
     return dt.datetime.strptime(str(k), "%Y%m%d%H%M%S")
 

@@ -25,15 +25,16 @@ def bounds_overlap(start: dt.datetime, end: dt.datetime) -> Column:
     return (F.col("p_start") < ntz(end)) & (F.col("p_end") > ntz(start))
 
 
-def in_partitions(df: DataFrame, bounds: Iterable[tuple[dt.datetime, dt.datetime]]) -> DataFrame:
-    """Reports of the given partitions. On a partitioned table only their folders are read."""
+def in_partitions(df: DataFrame, bounds: Iterable[tuple[dt.datetime, dt.datetime]], inside: bool = True) -> DataFrame:
+    """Reports of the given partitions, or of all others. On a partitioned table only the folders that
+    are asked for are read."""
     of_start: dict[dt.datetime, list[dt.datetime]] = {}
     for start, end in bounds:
         of_start.setdefault(end - start, []).append(start)
     chosen = F.lit(False)
     for width, starts in of_start.items():
         chosen = chosen | (F.col("p_start").isin([ntz(s) for s in starts]) & (F.col("p_end") == F.col("p_start") + F.lit(width)))
-    return df.where(chosen)
+    return df.where(chosen if inside else ~chosen)
 
 
 def time_range(df: DataFrame, start: dt.datetime, end: dt.datetime) -> DataFrame:

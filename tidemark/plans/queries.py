@@ -8,9 +8,9 @@ so a query means the same thing at any scale:
   scheduled run after that partition closed); maintenance and lookups use it;
 - the feed's clock is its latest arrival time; ingest uses it as the run time.
 
-Jobs that change the table first load the stored snapshot into a partitioned table
-in a fresh folder under the session's checkpoint folder, run there, and return what
-they read back.
+Jobs that change the table read the stored reports where they are, write the changed
+partitions to a new folder under the session's checkpoint folder, and return the table as
+it is from then on.
 """
 
 from __future__ import annotations
@@ -99,8 +99,8 @@ def default_period(stored: DataFrame) -> tuple[dt.datetime, dt.datetime]:
     return day - dt.timedelta(days=3), day + dt.timedelta(hours=6)
 
 
-def work_table(spark: SparkSession, rows: DataFrame, label: str) -> PositionTable:
-    return PositionTable.create(spark, work_dir(spark, label), rows)
+def new_table(spark: SparkSession, label: str) -> PositionTable:
+    return PositionTable(spark, work_dir(spark, label))
 
 
 # -- ingest -----------------------------------------------------------------------------
@@ -164,7 +164,7 @@ def report_rejects(spark, folder):
 def report_ingest(spark, folder):
     """Ingest the feed on top of the stored reports; the rows it added, read back."""
     f = feed(spark, folder)
-    table = PositionTable(spark, work_dir(spark, "ingest"))
+    table = new_table(spark, "ingest")
     jobs.ingest(table, f, feed_clock(f), quarantine=f"{table.root}/_quarantine", base=store(spark, folder))
     return table.read()
 
@@ -178,7 +178,7 @@ def ingest_report(spark, folder):
 def strict_ingest(spark, folder):
     """Strict ingest on top of the stored reports: (rejected, written)."""
     f = feed(spark, folder)
-    table = PositionTable(spark, work_dir(spark, "strict"))
+    table = new_table(spark, "strict")
     try:
         rows, _, _ = jobs.ingest(table, f, feed_clock(f), strict=True, base=store(spark, folder))
         result = (0, rows.count())
@@ -197,7 +197,8 @@ def positions_append(spark, folder, width: "str | Width" = "1 hour"):
     w = Width.parse(width)
     s = store(spark, folder)
     rebounded = s.withColumn("p_start", w.start(F.col("datetime"))).withColumn("p_end", w.end(F.col("p_start")))
-    table = work_table(spark, rebounded, "append")
+    table = new_table(spark, "append")
+    table.append(rebounded)
     return table.read()
 
 
@@ -379,11 +380,9 @@ def rows_in_partitions(spark, folder):
 
 
 def geofence_clean(spark, folder):
-    """Clean a copy of the table; the table read back."""
+    """The table after cleaning."""
     s = store(spark, folder)
-    table = work_table(spark, s, "clean")
-    jobs.geofence_clean(table, zones(spark, folder), store_clock(s))
-    return table.read()
+    return jobs.geofence_clean(s, zones(spark, folder), store_clock(s), new_table(spark, "clean")).read()
 
 
 def geofence_report(spark, folder):
@@ -392,18 +391,12 @@ def geofence_report(spark, folder):
 
 
 def recluster(spark, folder):
-    """Clean a copy of the table, then rewrite in spatial order each partition that lost
-    rows and kept some; per such partition, its rows."""
+    """Clean the table, then write in spatial order each partition that lost rows and kept
+    some; per such partition, its rows."""
     s = store(spark, folder)
-    z = zones(spark, folder)
-    as_of = store_clock(s)
-    table = work_table(spark, s, "recluster")
-    report = jobs.geofence_clean(table, z, as_of)
-    chosen = [
-        (r["p_start"], r["p_end"])
-        for r in report.where((F.col("rows_deleted") > 0) & (F.col("rows_after") > 0)).collect()
-    ]
-    return jobs.recluster(table, chosen)
+    cleaned = jobs.geofence_clean(s, zones(spark, folder), store_clock(s), new_table(spark, "clean"))
+    chosen = cleaned.report.where((F.col("rows_deleted") > 0) & (F.col("rows_after") > 0))
+    return jobs.recluster(cleaned.read(), L.partition_list(chosen), new_table(spark, "recluster")).report
 
 
 def expired_partitions(spark, folder):
@@ -413,9 +406,7 @@ def expired_partitions(spark, folder):
 
 def retention_expire(spark, folder):
     s = store(spark, folder)
-    table = work_table(spark, s, "expire")
-    jobs.expire(table, store_clock(s))
-    return table.read()
+    return jobs.expire(s, store_clock(s)).read()
 
 
 def compaction_groups(spark, folder):
@@ -430,30 +421,24 @@ def compaction_members(spark, folder):
 
 def compact_partitions(spark, folder):
     s = store(spark, folder)
-    table = work_table(spark, s, "compact")
-    jobs.compact(table, store_clock(s))
-    return table.read()
+    return jobs.compact(s, store_clock(s), new_table(spark, "compact")).read()
 
 
 def compact_archive(spark, folder):
     s = store(spark, folder)
-    table = work_table(spark, s, "archive")
-    archive = f"{table.root}_archive"
-    jobs.compact(table, store_clock(s), archive=archive)
-    return PositionTable(spark, archive).read()
+    archive = new_table(spark, "archive")
+    jobs.compact(s, store_clock(s), new_table(spark, "compact"), archive=archive)
+    return archive.read()
 
 
 def maintenance_pass(spark, folder):
     s = store(spark, folder)
-    table = work_table(spark, s, "maintain")
-    jobs.maintenance_pass(table, zones(spark, folder), store_clock(s))
-    return table.read()
+    return jobs.maintenance_pass(s, zones(spark, folder), store_clock(s), new_table(spark, "maintain")).read()
 
 
 def maintenance_report(spark, folder):
     s = store(spark, folder)
-    table = work_table(spark, s, "maintain")
-    return jobs.maintenance_pass(table, zones(spark, folder), store_clock(s))
+    return jobs.maintenance_pass(s, zones(spark, folder), store_clock(s), new_table(spark, "maintain")).report
 
 
 def replay_period(stored: DataFrame) -> tuple[dt.datetime, dt.datetime]:
@@ -469,10 +454,7 @@ def maintenance_replay(spark, folder):
 
 
 def report_corrections(spark, folder):
-    s = store(spark, folder)
-    table = work_table(spark, s, "correct")
-    jobs.apply_corrections(table, fixes(spark, folder))
-    return table.read()
+    return jobs.apply_corrections(store(spark, folder), fixes(spark, folder), new_table(spark, "correct")).read()
 
 
 def correction_context(spark, folder):
@@ -496,26 +478,24 @@ def correction_report(spark, folder):
 
 
 def hourly_cycle(spark, folder):
-    """Ingest the feed into a copy of the table, then one maintenance pass, both at the
+    """Ingest the feed on top of the stored reports, then one maintenance pass over both, at the
     feed's clock; the final table."""
     f, s = feed(spark, folder), store(spark, folder)
     as_of = feed_clock(f)
-    table = work_table(spark, s, "cycle")
-    jobs.ingest(table, f, as_of, quarantine=f"{table.root}/_quarantine")
-    jobs.maintenance_pass(table, zones(spark, folder), as_of)
-    return table.read()
-
+    added = new_table(spark, "cycle")
+    jobs.ingest(added, f, as_of, quarantine=f"{added.root}/_quarantine", base=s)
+    return jobs.maintenance_pass(s.unionByName(added.read()), zones(spark, folder), as_of, new_table(spark, "maintain")).read()
 
 
 # -- streaming ----------------------------------------------------------------------------
 
 
 def _drained_ingest(spark, folder):
-    """Stream the feed into a copy of the table until the feed is drained."""
+    """Stream the feed into a table on top of the stored reports until the feed is drained."""
     from tidemark.streaming.ingest import StreamIngest, read_feed_stream, run_to_end
 
-    table = work_table(spark, store(spark, folder), "stream")
-    job = StreamIngest(table, f"{table.root}_stream")
+    table = new_table(spark, "stream")
+    job = StreamIngest(table, f"{table.root}_stream", base=store(spark, folder))
     run_to_end(job.start(read_feed_stream(spark, f"{folder}/feed_reports.parquet")))
     return job
 

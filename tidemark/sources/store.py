@@ -4,11 +4,9 @@ Layout: ``<root>/p_start=<key>/p_end=<key>/part-*.parquet`` where a key is the l
 ``yyyyMMddHHmmss`` of a bound. Storing both bounds lets hourly and daily partitions
 live in one dataset; a time filter turned into a bounds predicate prunes folders.
 
-Jobs change the table only by whole partitions: append new files, replace a
-partition's files (from a materialized result) or retire a partition. Folders whose
-names start with ``_`` are invisible to readers. Retired partitions move to ``_retired``;
-the table never deletes stored reports, so a wrong job can be undone. Whoever runs the
-table empties that folder when the copies are no longer wanted.
+A table only ever gains files. Jobs that change stored reports write the changed partitions
+to a table of their own and leave the old one as it is. Folders whose names start with ``_``
+are invisible to readers.
 """
 
 from __future__ import annotations
@@ -19,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.functions.timeparts import from_partition_key, key_of, partition_key, time_of_key
+from tidemark.functions.timeparts import from_partition_key, partition_key, time_of_key
 from tidemark.schema import STORED_SCHEMA, TABLE_COLUMNS, TABLE_SCHEMA
 from tidemark.session import Storage
 
@@ -122,9 +120,6 @@ class PositionTable:
             rows, "p_start timestamp_ntz, p_end timestamp_ntz, files long, bytes long"
         )
 
-    def path_of(self, p_start: dt.datetime, p_end: dt.datetime) -> str:
-        return f"{self.root}/p_start={key_of(p_start)}/p_end={key_of(p_end)}"
-
     # -- writing ------------------------------------------------------------
     def _layout(self, df: DataFrame, spatial: bool = False) -> DataFrame:
         """Cluster rows by partition for the write.
@@ -150,76 +145,6 @@ class PositionTable:
         self.fs.mkdirs(self.root)
         self._writer(df, spatial).mode("append").parquet(self.root)
 
-    def replace(self, df: DataFrame, spatial: bool = False) -> set:
-        """Replace the partitions present in ``df`` with its rows; others are untouched.
-
-        ``df`` may read this table: it is written in full to a hidden staging folder
-        first, then each written partition folder is swapped in and the old one retired.
-        A swap is announced before it begins, so that :meth:`recover` can finish it.
-        Returns the bounds written.
-        """
-        run = Storage.new_run_id()
-        staging, mark = f"{self.root}/_staging/{run}", f"{self.root}/_swaps/{run}"
-        self._writer(df, spatial).parquet(staging)
-        self.fs.mkdirs(mark)
-        written = self._swap(run)
-        for made_here in (mark, staging):
-            self.fs.delete(made_here)
-        return written
-
-    def recover(self) -> None:
-        """Finish the swaps of jobs that were stopped. Every job that changes the table
-        calls this first; only one may run at a time."""
-        for run in self.fs.list_dirs(f"{self.root}/_swaps"):
-            self._swap(run)
-            self._move(f"{self.root}/_swaps/{run}", f"{self.root}/_retired/{run}/_finished")
-
-    def _move(self, source: str, target: str) -> None:
-        if not self.fs.rename(source, target):
-            raise OSError(f"could not move {source} to {target}")
-
-    def _retire(self, b, run: str) -> None:
-        folder = self.path_of(*b)
-        self._move(folder, f"{self.root}/_retired/{run}/{folder[len(self.root) + 1:]}")
-
-    def _swap(self, run: str) -> set:
-        """Put the staged folders that are left in place of the table's own. A staged folder
-        goes last, so that whatever stands at its target before is still the old one."""
-        written = set()
-        for folder, is_dir, _ in self.fs.glob(f"{self.root}/_staging/{run}/p_start=*/p_end=*"):
-            b = _bounds_of(folder) if is_dir else None
-            if b is None:
-                continue
-            target = self.path_of(*b)
-            if self.fs.exists(target):
-                self._retire(b, run)
-            self._move(folder, target)
-            written.add(b)
-        return written
-
-    def drop(self, bounds) -> int:
-        """Retire whole partitions by their bounds; returns how many went."""
-        run, stored = Storage.new_run_id(), self.partition_paths()
-        gone = [tuple(b) for b in bounds if tuple(b) in stored]
-        for b in gone:
-            self._retire(b, run)
-        return len(gone)
-
-    def archive(self, bounds, archive_root: str) -> None:
-        """Move whole partitions, files unchanged, into another table's layout."""
-        paths = self.partition_paths()
-        dest = PositionTable(self.spark, archive_root)
-        for b in bounds:
-            path = paths.get(tuple(b))
-            if path is None:
-                continue
-            target = dest.path_of(*b)
-            if dest.fs.exists(target):
-                for name, _ in self.fs.files(path):
-                    self._move(f"{path}/{name}", f"{target}/{name}")
-            else:
-                self._move(path, target)
-
     @classmethod
     def create(cls, spark: SparkSession, root: str, rows: DataFrame, spatial: bool = False) -> "PositionTable":
         """A new table at ``root`` holding ``rows`` under their own bounds."""
