@@ -11,7 +11,7 @@ entry.
 
 from __future__ import annotations
 
-from tidemark.schema import STORED_COLUMNS
+from tidemark.schema import FIX_FIELDS, STORED_COLUMNS
 
 _COLS = ", ".join(STORED_COLUMNS)
 _NUM = r"[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?"
@@ -363,6 +363,14 @@ stays AS (SELECT mmsi, cell_x, cell_y,
                  len * (CASE WHEN dy = 0 THEN b ELSE least(b, greatest((cell_y / 8 - y) / dy, ((cell_y + 1) / 8 - y) / dy)) END
                       - CASE WHEN dy = 0 THEN a ELSE greatest(a, least((cell_y / 8 - y) / dy, ((cell_y + 1) / 8 - y) / dy)) END) AS stay FROM cells)
 SELECT cell_x, cell_y, sum(stay) / 3.6e9 AS hours, count(DISTINCT mmsi) AS vessels FROM stays WHERE stay >= 1000 GROUP BY ALL""",
+    "stream_corrections": """
+WITH m AS (SELECT DISTINCT ON (msg_id) * FROM feed_reports),
+hit AS (SELECT m.msg_id, f.* EXCLUDE (mmsi, datetime), row_number() OVER (PARTITION BY m.msg_id ORDER BY f.fixed_at, f.fix_id) AS n
+        FROM m JOIN report_fixes f ON f.mmsi = m.mmsi AND f.datetime = m.datetime
+         AND f.fixed_at BETWEEN m.received_at - INTERVAL 1 DAY AND m.received_at + INTERVAL 1 DAY),
+""" + "last AS (SELECT msg_id, count(*) AS fixes, " + ", ".join(f"arg_max({c}, n) FILTER ({c} IS NOT NULL) AS {c}" for c in FIX_FIELDS)
+    + " FROM hit GROUP BY msg_id) SELECT m.msg_id, m.mmsi, m.datetime, " + ", ".join(f"coalesce(l.{c}, m.{c}) AS {c}" for c in FIX_FIELDS)
+    + ", coalesce(l.fixes, 0) AS fixes FROM m LEFT JOIN last l USING (msg_id)",
     "correction_context": """
 SELECT f.fix_id, s.datetime, date_diff('microsecond', f.datetime, s.datetime) / 1e6 AS offset_seconds,
        s.longitude, s.latitude, s.speedOverGroundInKnots, s.courseOverGroundInDegrees

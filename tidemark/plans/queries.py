@@ -30,7 +30,9 @@ from tidemark.operators import ingest as I
 from tidemark.operators import lifecycle as L
 from tidemark.operators import lookup as K
 from tidemark.operators import profile as P
+from tidemark.operators import simplify as track_thinning
 from tidemark.operators import spatial as S
+from tidemark.operators import summaries as Y
 from tidemark.operators import tracks as T
 from tidemark.operators import visits as V
 from tidemark.plans import jobs
@@ -358,6 +360,26 @@ def traffic_density(spark, folder):
     return T.traffic_density(store(spark, folder))
 
 
+def track_simplify(spark, folder):
+    return track_thinning.track_simplify(store(spark, folder))
+
+
+def _kept(spark, days: DataFrame, label: str) -> DataFrame:
+    """Daily summaries as a table with a folder for each day."""
+    path = work_dir(spark, label)
+    days.write.partitionBy("day").parquet(path)
+    return spark.read.schema(days.schema).parquet(path)
+
+
+def usual_speeds(spark, folder):
+    return Y.usual_speeds(_kept(spark, Y.daily_speeds(store(spark, folder)), "speeds"))
+
+
+def zone_shared_vessels(spark, folder):
+    z = zones(spark, folder)
+    return Y.zone_shared_vessels(_kept(spark, Y.daily_zone_vessels(store(spark, folder), z), "zone-vessels"), z)
+
+
 def spatial_order(spark, folder):
     """Stored rows in storage order: partition, then Z-order of the position."""
     s = store(spark, folder).withColumn("z_order", z_order(F.col("longitude"), F.col("latitude")))
@@ -575,3 +597,16 @@ def stream_dedup(spark, folder):
     view = ST.dedup_stream(ST.read_feed_stream(spark, f"{folder}/feed_reports.parquet"))
     ST.run_to_end(ST.start_append(view, f"{root}/out", f"{root}/checkpoint"))
     return spark.read.schema(view.schema).parquet(f"{root}/out")
+
+
+def stream_corrections(spark, folder):
+    """The feed with corrections applied, after both streams are drained."""
+    from tidemark.streaming import corrections as SC
+    from tidemark.streaming.ingest import read_feed_stream, run_to_end
+
+    use_utc(spark)
+    root = work_dir(spark, "corrected")
+    feed_stream = read_feed_stream(spark, f"{folder}/feed_reports.parquet")
+    for query in SC.start_corrected_feed(feed_stream, SC.read_fixes_stream(spark, f"{folder}/report_fixes.parquet"), root):
+        run_to_end(query)
+    return SC.read_corrected_feed(spark, root)
