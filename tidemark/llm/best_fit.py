@@ -193,9 +193,9 @@ def pack(pieces: DataFrame, size: int = SEQUENCE, most_docs: int = SEQUENCE, mos
     return dealt.groupBy("block").applyInPandas(fill, schema)
 
 
-def pack_texts(docs: DataFrame, tokenizer: str) -> DataFrame:
-    """Every piece of every document with its place in a sequence."""
-    return pack(written(cut_documents(docs, tokenizer), "pieces"))
+def pack_texts(docs: DataFrame, tokenizer: str, **limits) -> DataFrame:
+    """Every piece of every document with its place in a sequence; ``limits`` are those of :func:`pack`."""
+    return pack(written(cut_documents(docs, tokenizer), "pieces"), **limits)
 
 
 def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
