@@ -8,13 +8,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.llm.best_fit import pack_texts
+from tidemark.llm.best_fit import SEQUENCE, pack_texts
 from tidemark.llm.common import read_table, written
 from tidemark.llm.line_spread import remove_widespread_lines
 from tidemark.llm.near_copies import without_near_copies
 from tidemark.llm.quality_rules import kept_documents
 from tidemark.llm.texts import vocabulary_file
 
+MOST_DOCUMENTS = 48  # of a sequence
+MOST_ATTENTION = int(0.9 * SEQUENCE**2)  # sum of squared lengths of a sequence; a longer piece stands alone
+
 
 def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that pass the standard quality policy."""
@@ -32,8 +35,9 @@ def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents' pieces with their places in training sequences."""
-    return pack_texts(docs, vocabulary_file("word_bpe_49k.json"))
+    """The documents' pieces with their places in training sequences. Few documents share a
+    sequence, and long ones get short company, which bounds the cost of attention."""
+    return pack_texts(docs, vocabulary_file("word_bpe_49k.json"), most_docs=MOST_DOCUMENTS, most_attention=MOST_ATTENTION)
 
 
 STAGES = [

@@ -36,8 +36,9 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def work_dir(spark: SparkSession, label: str) -> str:
-    """A new, unique folder under the checkpoint root for one run of one job."""
-    return f"{checkpoint_root(spark)}/tidemark/{label}-{uuid.uuid4().hex[:12]}"
+    """A new, unique folder for one run of one job. All folders of an application lie together under
+    the checkpoint root, so that their owner can remove them once it has ended."""
+    return f"{checkpoint_root(spark)}/tidemark/{spark.sparkContext.applicationId}/{label}-{uuid.uuid4().hex[:12]}"
 
 
 def materialize(df: DataFrame) -> DataFrame:
