@@ -73,7 +73,7 @@ class WordEncoder:
             core = w.rstrip(PUNCTUATION)
             if core != w and core.isalpha():
                 cut[w] = (core, w[len(core):])
-        parts = (words - cut.keys()).union(*cut.values()) - self.cache.keys()
+        parts = (words - cut.keys()).union(*cut.values()).difference(self.cache)
         letters = [w for w in parts if w.isalpha()]
         self._encode_letters(letters)
         self._encode_each(list(parts.difference(letters)))
@@ -89,9 +89,9 @@ class WordEncoder:
             cut.append(t.split(" ") if any(c in t for c in "\x1c\x1d\x1e\x1f") else t.split())
         if len(self.cache) > CACHED:
             self.older, self.cache = self.cache, {}
-        new = set().union(*cut) - self.cache.keys()
-        self.cache.update((w, self.older[w]) for w in new & self.older.keys())
-        self._learn(new - self.older.keys())
+        new = set().union(*cut).difference(self.cache)  # goes through the words, not through the cache
+        self.cache.update((w, self.older[w]) for w in new if w in self.older)
+        self._learn(new.difference(self.older))
         return [b"".join(map(self.cache.__getitem__, c)) for c in cut]
 
 

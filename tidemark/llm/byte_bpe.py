@@ -154,9 +154,9 @@ class Codec:
         cut = [units(t) for t in texts]
         if len(self.cache) > CACHED:
             self.older, self.cache = self.cache, {}
-        new = set().union(*cut) - self.cache.keys()
-        self.cache.update((u, self.older[u]) for u in new & self.older.keys())
-        new -= self.older.keys()
+        new = set().union(*cut).difference(self.cache)  # goes through the units, not through the cache
+        self.cache.update((u, self.older[u]) for u in new if u in self.older)
+        new = new.difference(self.older)
         split = {u: [p.encode() for p in self.split.findall(u)] for u in new}
         ids = self._encode_pieces({p for pieces in split.values() for p in pieces})
         self.cache.update((u, b"".join([ids[p] for p in pieces])) for u, pieces in split.items())
