@@ -25,7 +25,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 NONE = np.int64(1 << 40)  # rank of a pair that never merges
 WIDEST = 64  # bytes of the longest piece in a matrix
 CELLS = 1 << 20  # of a matrix
-CACHED = 250_000  # units whose ids a worker keeps, and as many from before
+CACHED = 500_000  # units whose ids a worker keeps, and as many from before
 
 
 class PairTable:
