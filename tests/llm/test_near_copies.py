@@ -93,6 +93,28 @@ def test_pages_of_one_template_meet_in_bounded_blocks(spark, monkeypatch):
     assert len(largest) == 3 and max(largest) < 80
 
 
+def test_meetings_grow_with_pages_of_one_template(spark, monkeypatch):
+    """Made-up pages, two thirds of each from one template: twice as many pages, about twice the meetings."""
+    draw, write, met = random.Random(5), near_copies.written, []
+    template = [f"t{k}" for k in range(100)]
+    pages = [" ".join(template + [f"w{draw.randrange(10**9)}" for _ in range(draw.randrange(30, 60))]) for _ in range(1200)]
+    pages[7::100] = [f"{page} more" for page in pages[8::100]]
+
+    def watched(df, label):
+        table = write(df, label)
+        if label == "meetings":
+            met.append(table.count())
+        return table
+
+    monkeypatch.setattr(near_copies, "written", watched)
+    for count in (600, 1200):
+        rows = list(enumerate(pages[:count]))
+        docs = spark.createDataFrame([(*r, "x", "y", 1) for r in rows], SCHEMA)
+        got = near_groups(docs, 3, 85, block_docs=40).collect()
+        assert sorted((r.id, r.n_shingles, r.component_id) for r in got) == smallest_reachable(rows, 3, 85)
+    assert met[1] < 2.5 * met[0] + 100
+
+
 def test_one_of_each_group_stays_with_all_columns(spark):
     rows = [(3, "the same few words stand here"), (1, "The same few words stand here"), (2, "others"), (5, None), (6, ""), (None, "others")]
     docs = spark.createDataFrame([(*r, "x", "y", 1) for r in rows], SCHEMA)

@@ -5,7 +5,9 @@ class are hashed into buckets, and classes that share buckets, directly or throu
 form a clump. Each clump's texts meet once: the sketches' similarity, corrected for chance
 collisions, picks the pairs whose full sets are compared. Clumps too large for a task are
 cut into blocks, which ties their large groups; what is left meets by sketches, bucket by
-bucket in blocks, and only texts with a likely partner are compared in full.
+bucket in blocks, and only texts with a likely partner are compared in full. Pages of one
+template crowd buckets without being copies: members of crowded buckets meet by their
+rarest common shingles instead, which linked texts always share.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.common import read_table, small_side, text_of, written
@@ -153,22 +155,70 @@ def _matcher(percent: int):
     return run
 
 
-def _likely_partners(classes: DataFrame, members: DataFrame, percent: int, block_docs: int, block_shingles: int) -> DataFrame:
+def _texts_of(body: DataFrame, members: DataFrame) -> DataFrame:
+    """The columns of ``members`` but ``id`` and ``version``, with the text that these name."""
+    members, _ = small_side(written(members.withColumnsRenamed({"id": "first_id", "version": "first_version"}), "members"))
+    same = (F.col("version") == F.col("first_version")) & F.col("id").eqNullSafe(F.col("first_id"))
+    return body.join(members, same).drop("id", "version", "first_id", "first_version")
+
+
+def _shingler(shingle_words: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start, part in slices(batch.column("body")):
+                sets = shingle_sets(part, shingle_words)
+                ends = np.cumsum([0, *map(len, sets)], dtype=np.int32)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("node").slice(start, len(part)), pa.ListArray.from_arrays(ends, np.concatenate(sets).view(np.int64))], ["node", "shingles"]
+                )
+
+    return run
+
+
+def _by_rare_shingles(body: DataFrame, members: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """``key``, ``node`` and ``near``: members that may be linked share a key, a shingle of both.
+
+    A text has at least ``percent`` of its shingles in common with a linked one. With its
+    shingles in order, the commonest first, the last common one therefore stands at that
+    place or later, in both texts. In the smaller text it stands later still: there it is
+    ``near``, and a key without such a text joins nothing. Pages of one template have
+    shingles of their own in these places.
+    """
+    sets = written(_texts_of(body, members.select("id", "version", "node")).mapInArrow(_shingler(shingle_words), "node long, shingles array<long>"), "crowded-sets")
+    held = sets.select("node", F.size("shingles").cast("long").alias("size"), F.explode("shingles").alias("key"))
+    shared = held.groupBy("key").agg(F.count("*").alias("texts")).where("texts > 1")
+    place = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("texts"), "key")).cast("long")
+    late = held.join(shared, "key").withColumn("place", place).where(f"100 * place >= {percent} * size")
+    return late.groupBy("key", "node").agg(F.expr(f"bool_or({100 + percent} * place >= {2 * percent} * size)").alias("near"))
+
+
+def _likely_partners(body: DataFrame, classes: DataFrame, members: DataFrame, shingle_words: int, percent: int, block_docs: int, block_shingles: int) -> DataFrame:
     """``clump`` and ``node`` of the members that may be linked with one of another root.
 
     Members meet if they share a bucket and one is ``asked``. The asked members of a bucket
-    and its others are cut into half blocks, and each new clump has two of these.
+    and its others are cut into half blocks, and each new clump has two of these. Where the
+    asked ones alone fill several, members meet by their rarest common shingles instead.
     """
-    rows = members.join(classes.select("node", F.explode("bands").alias("key")), "node").select("key", "node", "root", "asked", "n_shingles")
-    rows = written(rows, "bucket-members")
-
     def halves(which):
         return F.ceil(F.greatest(2 * F.count(F.when(which, 1)) / block_docs, 2 * F.sum(F.when(which, F.col("n_shingles"))) / block_shingles))
 
-    cuts = rows.groupBy("key").agg(
-        halves(F.col("asked")).alias("asking"), halves(~F.col("asked")).alias("others"), (F.min("root") < F.max("root")).alias("open")
-    )
-    cuts, _ = small_side(written(cuts.where("open AND asking > 0").drop("open"), "bucket-blocks"))
+    def cut(rows):
+        cuts = rows.groupBy("key").agg(
+            halves(F.col("asked")).alias("asking"), halves(~F.col("asked")).alias("others"), (F.bool_or("near") & (F.min("root") < F.max("root"))).alias("open")
+        )
+        return written(cuts.where("open AND asking > 0").drop("open"), "bucket-blocks")
+
+    known = members.select("node", "root", "asked", "n_shingles")
+    rows = written(known.join(classes.select("node", F.explode("bands").alias("key")), "node").withColumn("near", F.lit(True)), "bucket-members")
+    cuts = cut(rows)
+    crowded = cuts.where("asking > 1").select("key")
+    if not crowded.isEmpty():
+        inside = written(rows.join(small_side(written(crowded, "crowded-buckets"))[0], "key").select("node").distinct(), "crowded-members")
+        rare = _by_rare_shingles(body, members.join(inside, "node"), shingle_words, percent)
+        rare = written(known.join(rare, "node").select(rows.columns), "rare-members")
+        cuts = written(cuts.where("asking = 1").unionAll(cut(rare)), "bucket-blocks")
+        rows = rows.unionAll(rare)
+    cuts, _ = small_side(cuts)
     part = F.expr("IF(asked, pmod(xxhash64(node, 3), asking), asking + pmod(xxhash64(node, 3), others))")
     facing = F.expr("explode(sequence(0L, IF(asked, asking + others, asking) - 1))")
     met = rows.join(cuts, "key").withColumn("part", part).withColumn("facing", facing).where("part <> facing OR asking + others = 1")
@@ -180,9 +230,7 @@ def _likely_partners(classes: DataFrame, members: DataFrame, percent: int, block
 
 def _links(body: DataFrame, members: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """Merges among ``members``, whose rows meet by ``place`` and ``bin``."""
-    members, _ = small_side(written(members.withColumnsRenamed({"id": "first_id", "version": "first_version"}), "members"))
-    same = (F.col("version") == F.col("first_version")) & F.col("id").eqNullSafe(F.col("first_id"))
-    texts = body.join(members, same).select("place", "bin", "clump", "node", "root", "asked", "body")
+    texts = _texts_of(body, members).select("place", "bin", "clump", "node", "root", "asked", "body")
     return written(texts.groupBy("place", "bin").applyInArrow(_joiner(shingle_words, percent), "a long, b long"), "merges")
 
 
@@ -228,7 +276,7 @@ def _linked_classes(body: DataFrame, classes: DataFrame, shingle_words: int, per
     now = written(labelled(), "groups")
     counts = now.groupBy("clump", "root").count().groupBy("clump").agg(F.max_by("root", F.struct("count", "root")).alias("main"))
     now = now.join(small_side(written(counts, "mains"))[0], "clump").withColumn("asked", F.col("root") != F.col("main")).drop("clump", "blocks", "main")
-    met = written(_likely_partners(classes, now, percent, block_docs, block_shingles).join(now, "node"), "partners")
+    met = written(_likely_partners(body, classes, now, shingle_words, percent, block_docs, block_shingles).join(now, "node"), "partners")
     bins = 1 + 4 * met.agg(F.coalesce(F.sum("n_shingles"), F.lit(0))).first()[0] // block_shingles
     rest = met.drop("n_shingles").withColumns({"place": F.lit(-1), "bin": F.pmod(F.xxhash64("clump"), F.lit(bins))})
     return components(links.unionAll(_links(body, rest, shingle_words, percent)))
