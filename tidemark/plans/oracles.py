@@ -458,6 +458,24 @@ SELECT p_start, p_end, sum(r) AS rows_corrected, sum(n) AS fixes_applied FROM m
     "positions_append": f"""
 SELECT {_COLS}, date_trunc('hour', datetime) AS p_start, date_trunc('hour', datetime) + INTERVAL 1 HOUR AS p_end
 FROM position_store""",
+    "stream_alerts": f"""WITH {ZONES}, {ACCEPTED},
+a AS (
+  SELECT mmsi, datetime, longitude, latitude, received_at, msg_id FROM acc0
+  WHERE abs(longitude) <= 180 AND abs(latitude) <= 90 AND datetime <= CAST(received_at AS TIMESTAMP)),
+{_inside("a", "mmsi, datetime")},
+tags AS (SELECT mmsi, datetime, list_sort(list(zone_id)) AS zones FROM inside GROUP BY ALL),
+r AS (
+  SELECT a.*, coalesce(zones, []::BIGINT[]) AS zones, lead(received_at) OVER w AS next,
+         max(a.datetime) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newest
+  FROM a LEFT JOIN tags USING (mmsi, datetime) WINDOW w AS (PARTITION BY mmsi ORDER BY received_at, msg_id)),
+t AS (
+  SELECT *, lag(zones) OVER (PARTITION BY mmsi ORDER BY received_at, msg_id) AS former
+  FROM r WHERE newest IS NULL OR datetime >= newest)
+SELECT mmsi, datetime, 'silence' AS kind, []::BIGINT[] AS zones, received_at + INTERVAL 1 HOUR AS raised_at
+FROM r WHERE coalesce(next, (SELECT max(received_at) FROM feed_reports)) > received_at + INTERVAL 1 HOUR
+UNION ALL
+SELECT mmsi, datetime, 'entry', list_filter(zones, lambda z: NOT list_contains(former, z)), received_at
+FROM t WHERE former IS NOT NULL AND len(list_filter(zones, lambda z: NOT list_contains(former, z))) > 0""",
 }
 
 

@@ -610,3 +610,13 @@ def stream_corrections(spark, folder):
     for query in SC.start_corrected_feed(feed_stream, SC.read_fixes_stream(spark, f"{folder}/report_fixes.parquet"), root):
         run_to_end(query)
     return SC.read_corrected_feed(spark, root)
+
+
+def stream_alerts(spark, folder):
+    """Vessels that fell silent or entered a zone, after the feed is drained."""
+    from tidemark.streaming.alerts import StreamAlerts
+    from tidemark.streaming.ingest import read_feed_stream, run_to_end
+
+    job = StreamAlerts(spark, work_dir(spark, "alerts"), store(spark, folder), zones(spark, folder))
+    run_to_end(job.start(read_feed_stream(spark, f"{folder}/feed_reports.parquet")))
+    return job.alerts()
