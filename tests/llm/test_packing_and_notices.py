@@ -118,3 +118,11 @@ def test_a_full_cache_keeps_words_in_use(monkeypatch):
         texts = [" ".join(draw.choices(["the", "of", "and.", "x9", "word", f"w{draw.random()}", "Über!"], k=12)) for _ in range(4)]
         assert small.encode(texts) == plain.encode(texts)
         assert len(small.cache) < 120
+
+
+def test_long_words_do_not_pile_up_in_the_cache(monkeypatch):
+    monkeypatch.setattr(best_fit, "CACHED_CHARS", 5000, raising=False)
+    encoder = best_fit.WordEncoder(vocabulary_file("word_bpe_49k.json"))
+    for k in range(100):
+        encoder.encode([chr(0x4E00 + k) * 1000])  # made up: a text without any space
+    assert sum(map(len, [*encoder.cache, *encoder.older])) <= 2 * 6000

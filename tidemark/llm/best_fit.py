@@ -26,7 +26,8 @@ SEQUENCE = 2048  # tokens of a sequence
 END = 0  # id that closes every document
 BLOCK = 8192  # pieces that are packed together
 WEIGHTS = (1.0, 0.001, 0.001)  # of tokens, documents and attention cost in the choice of a bin
-CACHED = 800_000  # words whose ids a worker keeps, and as many from before
+CACHED = 400_000  # words whose ids a worker keeps, and as many from before
+CACHED_CHARS = 8_000_000  # of those words together: without spaces, a whole text is one word
 PUNCTUATION = ".,!?;:#*$%&|()[]\"-"
 
 
@@ -44,6 +45,7 @@ class WordEncoder:
         self.ends = np.array([(self.tokenizer.id_to_token(i) or "").endswith("</w>") for i in range(size)])
         self.cache: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}  # words in use move on from here, the others go
+        self.chars = 0  # of the words in the cache
 
     @classmethod
     def load(cls, path: str) -> "WordEncoder":
@@ -87,11 +89,12 @@ class WordEncoder:
                 t = t.lower()
             # these four separate words for Python, but not for the tokenizer
             cut.append(t.split(" ") if any(c in t for c in "\x1c\x1d\x1e\x1f") else t.split())
-        if len(self.cache) > CACHED:
-            self.older, self.cache = self.cache, {}
+        if len(self.cache) > CACHED or self.chars > CACHED_CHARS:
+            self.older, self.cache, self.chars = self.cache, {}, 0
         new = set().union(*cut).difference(self.cache)  # goes through the words, not through the cache
         self.cache.update((w, self.older[w]) for w in new if w in self.older)
         self._learn(new.difference(self.older))
+        self.chars += sum(map(len, new))
         return [b"".join(map(self.cache.__getitem__, c)) for c in cut]
 
 
