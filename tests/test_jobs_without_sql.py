@@ -25,6 +25,7 @@ from tidemark.plans import jobs
 from tidemark.plans import queries as Q
 from tidemark.plans.oracles import ACCEPTED, oracle_queries
 from tidemark.schema import KEY, TABLE_COLUMNS
+from tidemark.session import Storage, checkpoint_root
 from tidemark.sources.store import PositionTable
 from tidemark.streaming import ingest as ST
 
@@ -92,6 +93,22 @@ def test_report_ingest_rerun_adds_nothing(spark, data_dir, scratch):
     assert len(after_first) == stored.count() + n_first
 
 
+def test_ingest_keeps_no_copy_of_the_batch_beside_the_table(spark, data_dir, scratch):
+    folder = folder_of(data_dir, "odd")
+    feed, stored = Q.feed(spark, folder), Q.store(spark, folder)
+    table = PositionTable.create(spark, f"{scratch}/table", stored)
+    root = checkpoint_root(spark)
+    kept = set(Storage(spark, root).list_dirs(root))
+    rows, rejects, report = jobs.ingest(table, feed, Q.feed_clock(feed))
+    assert set(Storage(spark, root).list_dirs(root)) == kept
+    # What the job returns still holds once the table has the batch, down to generated row ids.
+    before = {r["uuid"] for r in stored.select("uuid").collect()}
+    added = {r["uuid"] for r in table.read().select("uuid").collect()} - before
+    assert {r["uuid"] for r in rows.select("uuid").collect()} == added
+    assert rows.count() + rejects.count() == feed.count()
+    assert report.agg(F.sum("appended")).first()[0] == rows.count() == len(added)
+
+
 @pytest.mark.parametrize("scale", SCALES)
 def test_stream_ingest_equals_batch_ingest(spark, data_dir, scale):
     folder = folder_of(data_dir, scale)
